@@ -30,6 +30,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunegraph.config import checkpoint_root
 from tunegraph.functions.dates import age_in_years, year_of
 from tunegraph.schemas import FACT_COLUMNS
 
@@ -104,6 +105,7 @@ def subclass_closure(
     diamonds end the search instead of repeating it.  Each round is checkpointed.
     """
     spark = graph.sparkSession
+    checkpoint_root(spark)
     edges = match_pattern(graph, edge, s_as="sub", o_as="sup").distinct()
     reached = spark.createDataFrame([(root, 0)], "class string, steps int")
     rounds = 0

@@ -20,7 +20,7 @@ from tunegraph.operators.relational import chunk_of, index_rows
 from tunegraph.operators.sketches import approx_distinct_per_group, heavy_hitters
 from tunegraph.plans.common import output_dir, written
 from tunegraph.plans.graph import load_graph
-from tunegraph.plans.shared_sql import ID_RECORDS_CTE
+from tunegraph.plans.shared_sql import GRAPH_FACTS_CTES, ID_RECORDS_CTE
 from tunegraph.schemas import FACT_COLUMNS
 from tunegraph.sources.tables import read_table
 
@@ -235,3 +235,10 @@ present AS (SELECT id FROM id_records WHERE id IS NOT NULL)
 SELECT id, count(*) / (SELECT count(*) FROM present) AS share FROM present
 GROUP BY id HAVING count(*) >= 0.01 * (SELECT count(*) FROM present)
 """
+
+
+BATCH_ID_ENRICHMENT_SQL = "WITH RECURSIVE " + GRAPH_FACTS_CTES + "," + ID_RECORDS_CTE + """,
+ordered AS (SELECT id, ((row_number() OVER (ORDER BY "partition", "offset") - 1) // 60)::INTEGER AS chunk
+            FROM id_records WHERE id IS NOT NULL)
+SELECT o.chunk, f.* FROM (SELECT DISTINCT chunk, id FROM ordered) o JOIN facts f ON f.id = o.id
+"""

@@ -26,11 +26,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     """Read one table file, or every later file of the same name pattern, as a stream.
 
     The file source watches ``data_dir`` and picks only files called
-    ``<name>.parquet``; new files landing there later are read once each.
+    ``<name>*.parquet`` (such as ``id_messages.parquet`` or ``id_messages-0001.parquet``);
+    new files landing there later are read once each.
     """
     reader = (
         spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", f"{name}*.parquet")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

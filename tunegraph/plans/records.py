@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tunegraph.config import DEFAULT_AS_OF_YEAR, join_path
 from tunegraph.functions.requests import graph_request_url
-from tunegraph.functions.text import join_non_blank, quote_and_join
+from tunegraph.functions.text import join_non_blank, quote_and_join, split_id_line
 from tunegraph.operators import graph as gq
 from tunegraph.operators import records as rec
 from tunegraph.operators.relational import chunk_of, index_rows
@@ -242,3 +242,14 @@ ordered AS (SELECT id, ((row_number() OVER (ORDER BY "partition", "offset") - 1)
             FROM id_records WHERE id IS NOT NULL)
 SELECT o.chunk, f.* FROM (SELECT DISTINCT chunk, id FROM ordered) o JOIN facts f ON f.id = o.id
 """
+
+
+def parse_id_lines(lines: DataFrame) -> DataFrame:
+    """Parse id-file lines ``(partition, chunk, text)`` into ``(partition, chunk, pos, id)``.
+
+    Enclosing double quotes are removed only when both ends carry one; the rest
+    is split at comma-space with empty tokens dropped, order and repeats kept.
+    """
+    return lines.select(
+        "partition", "chunk", F.posexplode(split_id_line("text")).alias("pos", "id")
+    ).select("partition", "chunk", F.col("pos").cast("int").alias("pos"), "id")

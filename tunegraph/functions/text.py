@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex for leading or trailing whitespace, line breaks included.
-_EDGE_SPACE = r"^\s+|\s+$"
+# Whitespace characters removed from both ends of tokens and ids, line breaks included.
+EDGE_SPACE = " \t\n\r\f\u000b"
 
 
 def _col(c: Column | str) -> Column:
@@ -18,8 +18,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    """Remove surrounding whitespace, including line breaks (``trim`` keeps those)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove surrounding whitespace, including line breaks (plain ``trim`` keeps those)."""
+    return F.btrim(_col(c), F.lit(EDGE_SPACE))
 
 
 def manifest_tokens(text: Column | str) -> Column:

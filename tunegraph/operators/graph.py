@@ -77,6 +77,17 @@ def graph_of(statements: Iterable[DataFrame], properties: Sequence[str] | None =
     return out.distinct()
 
 
+def store_graph(graph: DataFrame, path: str) -> DataFrame:
+    """Write a graph partitioned by property and read it back.
+
+    Every pattern of the query then reads only its property's partition, and
+    the distinct union behind ``graph`` is computed once instead of once per
+    pattern.
+    """
+    graph.repartition("p").write.mode("overwrite").partitionBy("p").parquet(path)
+    return graph.sparkSession.read.parquet(path).select("s", "p", "o", "lang")
+
+
 def match_pattern(graph: DataFrame, p: str, o: str | None = None, s_as: str = "s", o_as: str = "o") -> DataFrame:
     """Statements with property ``p`` (and object ``o`` when given) as ``(s_as, o_as)``."""
     cond = F.col("p") == p
@@ -92,21 +103,40 @@ def labels_in(graph: DataFrame, lang: str = ENGLISH) -> DataFrame:
     )
 
 
-def subclass_closure(
-    graph: DataFrame,
-    root: str = ARTIST_CLASS,
-    edge: str = SUBCLASS_OF,
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
-) -> DataFrame:
-    """Every class reaching ``root`` by zero or more ``edge`` steps, with the least step count.
+# Edge lists up to this many rows are searched in one task, as a broadcast side would be.
+LOCAL_SEARCH_EDGES = 1_000_000
 
-    Breadth-first search from the root against the edge direction; classes
-    already reached are removed each round with an anti-join, so cycles and
-    diamonds end the search instead of repeating it.  Each round is checkpointed.
-    """
-    spark = graph.sparkSession
-    checkpoint_root(spark)
-    edges = match_pattern(graph, edge, s_as="sub", o_as="sup").distinct()
+
+def _search_in_task(edges: DataFrame, root: str) -> DataFrame:
+    """Breadth-first search over a size-checked edge list inside a single task."""
+
+    def bfs(batches):
+        import pandas as pd
+
+        frames = [b for b in batches if len(b)]
+        parents: dict[str, list[str]] = {}
+        if frames:
+            allpairs = pd.concat(frames, ignore_index=True)
+            for sub, sup in zip(allpairs["sub"], allpairs["sup"]):
+                parents.setdefault(sup, []).append(sub)
+        steps = {root: 0}
+        frontier = [root]
+        while frontier:
+            nxt = []
+            for c in frontier:
+                for sub in parents.get(c, ()):
+                    if sub not in steps:
+                        steps[sub] = steps[c] + 1
+                        nxt.append(sub)
+            frontier = nxt
+        yield pd.DataFrame({"class": list(steps), "steps": list(steps.values())})
+
+    return edges.coalesce(1).mapInPandas(bfs, "class string, steps int")
+
+
+def _search_in_rounds(edges: DataFrame, root: str, max_rounds: int) -> DataFrame:
+    """Breadth-first search with one Spark round per step; each round is checkpointed."""
+    spark = edges.sparkSession
     reached = spark.createDataFrame([(root, 0)], "class string, steps int")
     rounds = 0
     while True:
@@ -126,6 +156,30 @@ def subclass_closure(
             return reached
 
 
+def subclass_closure(
+    graph: DataFrame,
+    root: str = ARTIST_CLASS,
+    edge: str = SUBCLASS_OF,
+    max_rounds: int = DEFAULT_MAX_ROUNDS,
+    local_limit: int = LOCAL_SEARCH_EDGES,
+) -> DataFrame:
+    """Every class reaching ``root`` by zero or more ``edge`` steps, with the least step count.
+
+    Breadth-first search from the root against the edge direction: a class
+    reached once is never expanded again, so cycles and diamonds end the
+    search.  The edge list is cut from the graph once and counted; a list of
+    at most ``local_limit`` edges (a class vocabulary) is searched inside one
+    task, a larger one by a distributed frontier loop that anti-joins the
+    reached classes and checkpoints every round.
+    """
+    spark = graph.sparkSession
+    checkpoint_root(spark)
+    edges = match_pattern(graph, edge, s_as="sub", o_as="sup").distinct().checkpoint(eager=True)
+    if edges.count() <= local_limit:
+        return _search_in_task(edges, root).checkpoint(eager=True)
+    return _search_in_rounds(edges, root, max_rounds)
+
+
 def requirement_flags(graph: DataFrame, closure: DataFrame) -> DataFrame:
     """Per subject with any catalog id: is_human, has_citizenship, has_artist_occupation."""
     qualifying = closure.select(F.col("class").alias("o"), F.lit(True).alias("_q"))

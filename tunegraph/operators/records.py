@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunegraph.functions.text import message_id, quote_and_join
+from tunegraph.functions.text import message_id, quote_and_join, strip_enclosing_quotes, strip_space
 from tunegraph.operators.relational import index_rows
 
 # Offsets per numbering block: bounds the rows one window task sorts.
@@ -30,10 +30,15 @@ def with_message_ids(df: DataFrame, out: str = "id") -> DataFrame:
 
 
 def id_records(messages: DataFrame) -> DataFrame:
-    """Distinct records of the id topic as ``(partition, offset, timestamp, id)``."""
-    return with_message_ids(
-        distinct_records(messages.select("partition", "offset", "timestamp", "value"))
-    ).drop("value")
+    """Distinct records of the id topic as ``(partition, offset, timestamp, id)``.
+
+    The value is decoded and trimmed once, in its own projection, before the
+    quote stripping reads it several times.
+    """
+    recs = distinct_records(messages.select("partition", "offset", "timestamp", "value"))
+    trimmed = recs.select("partition", "offset", "timestamp", strip_space(F.col("value").cast("string")).alias("_v"))
+    unquoted = strip_enclosing_quotes("_v")
+    return trimmed.select("partition", "offset", "timestamp", F.when(unquoted != "", unquoted).alias("id"))
 
 
 def number_records(records: DataFrame, out: str = "n", block: int = OFFSET_BLOCK) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunegraph.config import DEFAULT_AS_OF_YEAR
+from tunegraph.config import DEFAULT_AS_OF_YEAR, work_dir
 from tunegraph.functions.dates import age_in_years
 from tunegraph.operators import catalog as cat
 from tunegraph.operators import graph as gq
@@ -98,12 +98,15 @@ GROUP BY id
 """
 
 
-def load_graph(spark: SparkSession, data_dir: str, properties=None) -> DataFrame:
-    """The distinct union of triples and ontology, limited to ``properties`` if given."""
+def load_graph(spark: SparkSession, data_dir: str, properties=None, store: bool = True) -> DataFrame:
+    """The distinct union of triples and ontology, limited to ``properties`` if given.
+
+    With ``store`` the graph is written once, partitioned by property, to a
+    fresh folder under the checkpoint root, and read back from there.
+    """
     props = gq.QUERY_PROPERTIES if properties is None else properties
-    return gq.graph_of(
-        [read_table(spark, data_dir, "triples"), read_table(spark, data_dir, "ontology")], props
-    )
+    graph = gq.graph_of([read_table(spark, data_dir, "triples"), read_table(spark, data_dir, "ontology")], props)
+    return gq.store_graph(graph, work_dir(spark, "graph")) if store else graph
 
 
 def _graph_and_pairs(spark: SparkSession, data_dir: str):
@@ -114,7 +117,7 @@ def _graph_and_pairs(spark: SparkSession, data_dir: str):
 
 def subclass_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes reaching the artist class by subclass steps, with the least step count."""
-    return gq.subclass_closure(load_graph(spark, data_dir, [gq.SUBCLASS_OF]))
+    return gq.subclass_closure(load_graph(spark, data_dir, [gq.SUBCLASS_OF], store=False))
 
 
 def qualifying_artists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +127,7 @@ def qualifying_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def english_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entity's labels tagged exactly 'en'."""
-    return gq.labels_in(load_graph(spark, data_dir, [gq.LABEL]))
+    return gq.labels_in(load_graph(spark, data_dir, [gq.LABEL], store=False))
 
 
 def artist_attributes_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +237,7 @@ def graph_vs_landed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_date_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Birth and death statements whose year cannot be read."""
-    return gq.unreadable_dates(load_graph(spark, data_dir, gq.DATE_PROPERTIES))
+    return gq.unreadable_dates(load_graph(spark, data_dir, gq.DATE_PROPERTIES, store=False))
 
 
 def requested_ids_without_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tunegraph.functions import (
     manifest_tokens,
     message_id,
     pack_csv,
-    parse_artist_doc,
+    parse_artist_docs,
     parse_fact_record,
     playlist_id_of,
     quote_and_join,
@@ -91,9 +91,9 @@ def test_json_round_trip_keeps_nulls_and_order(spark):
     parsed = json.loads(text)
     assert parsed["followers"] == {"href": None, "total": 5}
     assert parsed["genres"] == ["b", "a"]
-    back = spark.createDataFrame([(text,)], "v string").select(parse_artist_doc("v").alias("p")).first()["p"]
+    back = parse_artist_docs(spark.createDataFrame([(text,)], "v string"), "v").first()
     assert back["reason"] is None
-    assert tuple(back["doc"]) == tuple(df.first())
+    assert tuple(back[f] for f in df.columns) == tuple(df.first())
 
 
 def test_document_validation_reasons(spark):
@@ -109,9 +109,9 @@ def test_document_validation_reasons(spark):
         '[{"id": "a"}]': "unparsable",
     }
     for text, want in docs.items():
-        got = spark.createDataFrame([(text,)], "v string").select(parse_artist_doc("v")["reason"].alias("r")).first()["r"]
+        got = parse_artist_docs(spark.createDataFrame([(text,)], "v string"), "v").first()["reason"]
         assert got == want, text
-    assert spark.createDataFrame([(None,)], "v string").select(parse_artist_doc("v")["reason"]).first()[0] == "null"
+    assert parse_artist_docs(spark.createDataFrame([(None,)], "v string"), "v").first()["reason"] == "null"
 
 
 def test_csv_pack_and_parse_round_trip(spark):

@@ -10,7 +10,7 @@ from tunegraph.functions.csv import (
     strip_line_end,
 )
 from tunegraph.functions.dates import DATE_YEAR_PATTERN, age_in_years, year_of
-from tunegraph.functions.docs import encode_artist_doc, encode_json, parse_artist_doc
+from tunegraph.functions.docs import encode_artist_doc, encode_json, parse_artist_docs
 from tunegraph.functions.requests import graph_query_text, graph_request_url
 from tunegraph.functions.text import (
     join_non_blank,
@@ -27,7 +27,7 @@ __all__ = [
     "FACT_HEADER", "csv_records", "fact_csv_line", "field_count", "pack_csv",
     "parse_fact_record", "strip_line_end",
     "DATE_YEAR_PATTERN", "age_in_years", "year_of",
-    "encode_artist_doc", "encode_json", "parse_artist_doc",
+    "encode_artist_doc", "encode_json", "parse_artist_docs",
     "graph_query_text", "graph_request_url",
     "join_non_blank", "manifest_tokens", "message_id", "playlist_id_of",
     "quote_and_join", "split_id_line", "strip_enclosing_quotes", "strip_space",

@@ -84,7 +84,10 @@ def store_graph(graph: DataFrame, path: str) -> DataFrame:
     the distinct union behind ``graph`` is computed once instead of once per
     pattern.
     """
-    graph.repartition("p").write.mode("overwrite").partitionBy("p").parquet(path)
+    # The distinct behind ``graph`` already spread rows evenly by hash; sorting each
+    # task's rows by property keeps one open file per task instead of shuffling by
+    # property, which would put a whole property in one task.
+    graph.sortWithinPartitions("p").write.mode("overwrite").partitionBy("p").parquet(path)
     return graph.sparkSession.read.parquet(path).select("s", "p", "o", "lang")
 
 
@@ -204,7 +207,8 @@ def qualifying_pairs(graph: DataFrame, closure: DataFrame) -> DataFrame:
     flags = requirement_flags(graph, closure)
     ok = flags.where(F.col("is_human") & F.col("has_citizenship") & F.col("has_artist_occupation"))
     ids = match_pattern(graph, CATALOG_ID, s_as="human", o_as="id")
-    return ids.join(ok.select(F.col("s").alias("human")), "human", "left_semi").distinct()
+    # The graph is distinct, so (human, id) pairs of one property are already unique.
+    return ids.join(ok.select(F.col("s").alias("human")), "human", "left_semi")
 
 
 def attributes_long(graph: DataFrame, humans: DataFrame) -> DataFrame:
@@ -212,6 +216,8 @@ def attributes_long(graph: DataFrame, humans: DataFrame) -> DataFrame:
 
     ``humans`` has one column ``human``.  A linked entity adds a value only
     through a label tagged exactly ``en``; an entity without one adds nothing.
+    Only linked values need a dedup (two entities may share a label); labels
+    and stored values are unique because the graph is distinct.
     """
     labels = labels_in(graph)
     known = labels.join(humans.withColumnRenamed("human", "entity"), "entity", "left_semi").select(
@@ -232,7 +238,6 @@ def attributes_long(graph: DataFrame, humans: DataFrame) -> DataFrame:
         .select(F.col("s").alias("human"), "p", F.col("o").alias("value"))
         .join(humans, "human", "left_semi")
         .select("human", direct_of_p[F.col("p")].alias("attribute"), "value")
-        .distinct()
     )
     return known.unionByName(linked).unionByName(direct)
 

@@ -251,9 +251,17 @@ def attribute_sets(long: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> D
     return long.groupBy("human").agg(*aggs)
 
 
-def explode_sets(df: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """One row per combination of one value per array column; an empty or NULL array gives NULL."""
-    for a in attributes:
+def explode_sets(df: DataFrame, attributes: Sequence[str], spread_after: int | None = None) -> DataFrame:
+    """One row per combination of one value per array column; an empty or NULL array gives NULL.
+
+    With ``spread_after`` the partial rows are re-spread by a hash of the key
+    and the values exploded so far before the remaining arrays are exploded,
+    so one person with many values does not produce their whole product in a
+    single task.
+    """
+    for i, a in enumerate(attributes):
+        if spread_after and i == spread_after:
+            df = df.repartition("human", *attributes[:i])
         df = df.withColumn(a, F.explode_outer(a))
     return df
 
@@ -261,7 +269,7 @@ def explode_sets(df: DataFrame, attributes: Sequence[str]) -> DataFrame:
 def fact_rows(pairs: DataFrame, sets: DataFrame, as_of_year: int) -> DataFrame:
     """Answer rows of the graph query for qualifying ``pairs`` given per-human value ``sets``."""
     joined = pairs.join(sets, "human", "left")
-    rows = explode_sets(joined, ATTRIBUTES)
+    rows = explode_sets(joined, ATTRIBUTES, spread_after=2)
     return rows.withColumn("age", age_in_years("birth", "death", as_of_year)).select(*FACT_COLUMNS)
 
 

@@ -103,11 +103,14 @@ def chunk_of(index: Column | str, size: int) -> Column:
     return F.floor(idx / F.lit(size)).cast("int")
 
 
-def chunk_keys(df: DataFrame, key: str, size: int, blocks: int = 64) -> DataFrame:
+def chunk_keys(df: DataFrame, key: str, size: int, block_rows: int = 1_000_000) -> DataFrame:
     """Assign distinct keys to chunks of ``size``: every chunk is full except at most one.
 
     Which key lands in which chunk follows a hash of the key, not any order.
+    Keys are counted first so each numbering block holds about ``block_rows``
+    keys, however many keys there are.
     """
     keys = df.select(key).where(F.col(key).isNotNull()).distinct()
+    blocks = max(1, -(-keys.count() // block_rows))
     numbered = index_rows(keys, [], hash_block(key, blocks), [key], out="_pos")
     return numbered.select(key, chunk_of("_pos", size).alias("chunk"))

@@ -1,4 +1,4 @@
-"""Helpers shared by the jobs: session defaults, output folders, result comparison keys."""
+"""Helpers shared by the jobs: output folders and written results."""
 
 from __future__ import annotations
 
@@ -6,28 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunegraph.config import checkpoint_root, join_path
 
-# Adaptive execution re-plans joins and partition counts from runtime sizes:
-# small sides are broadcast only after their real size is measured, skewed join
-# partitions are split, and shuffle partitions are coalesced.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
-
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime options the jobs rely on, leaving ones already set alone."""
-    for key, value in RECOMMENDED_CONF.items():
-        if spark.conf.get(key, None) in (None, ""):
-            spark.conf.set(key, value)
-
 
 def output_dir(spark: SparkSession, name: str) -> str:
-    """Fixed folder for a job's written output under the shared checkpoint root.
+    """Fixed folder of a job under the shared checkpoint root.
 
-    A later run of the same job on the same session replaces it.
+    Streaming jobs keep their sinks and checkpoints below it, so a later run
+    of the same job resumes where the previous one stopped.
     """
     return join_path(checkpoint_root(spark), "outputs", name)
 

@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunegraph.config import join_path
+from tunegraph.config import join_path, work_dir
 from tunegraph.functions.docs import encode_artist_doc
 from tunegraph.operators import catalog as cat
 from tunegraph.operators import credits as cr
 from tunegraph.operators.records import id_records
 from tunegraph.operators.relational import chunk_keys, sorted_set
-from tunegraph.plans.common import output_dir
 from tunegraph.plans.shared_sql import ID_RECORDS_CTE
 from tunegraph.sources.tables import read_table
 from tunegraph.sources.topics import to_topic_records, write_topic
@@ -219,7 +218,7 @@ def harvest_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     credits = harvest_credits(spark, data_dir).checkpoint(eager=True)
     ids = credits.select(F.col("artist_id").alias("id")).distinct()
     documents = cat.one_document_per_id(read_table(spark, data_dir, "artists_raw"), ids)
-    base = output_dir(spark, "harvest_fan_out")
+    base = work_dir(spark, "harvest_fan_out")
     messages = fan_out(credits, documents)
     target = join_path(base, "topics")
     spark.createDataFrame([], "topic string, key binary, value binary").write.mode("overwrite").parquet(target)

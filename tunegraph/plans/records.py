@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunegraph.config import DEFAULT_AS_OF_YEAR, join_path
+from tunegraph.config import DEFAULT_AS_OF_YEAR, join_path, work_dir
 from tunegraph.functions.requests import graph_request_url
 from tunegraph.functions.text import join_non_blank, quote_and_join, split_id_line
 from tunegraph.operators import graph as gq
 from tunegraph.operators import records as rec
 from tunegraph.operators.relational import chunk_of, index_rows
 from tunegraph.operators.sketches import approx_distinct_per_group, heavy_hitters
-from tunegraph.plans.common import output_dir, written
+from tunegraph.plans.common import written
 from tunegraph.plans.graph import load_graph
 from tunegraph.plans.shared_sql import GRAPH_FACTS_CTES, ID_RECORDS_CTE
 from tunegraph.schemas import FACT_COLUMNS
@@ -122,7 +122,7 @@ def id_manifest_text(spark: SparkSession, data_dir: str) -> DataFrame:
     chunks = id_chunks_of_60(spark, data_dir)
     lines = chunks.select("partition", "chunk", join_non_blank("ids", ", ").alias("text")).checkpoint(eager=True)
     ordered = lines.repartitionByRange("partition", "chunk").sortWithinPartitions("partition", "chunk")
-    ordered.select("text").write.mode("overwrite").text(output_dir(spark, "id_manifest_text"))
+    ordered.select("text").write.mode("overwrite").text(work_dir(spark, "id_manifest_text"))
     return lines
 
 
@@ -176,7 +176,7 @@ def batch_id_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     chunks = ordered_id_chunks(spark, data_dir)
     graph = load_graph(spark, data_dir)
     facts = gq.graph_facts(graph, DEFAULT_AS_OF_YEAR, ids=chunks.select("id").distinct())
-    return written(spark, chunk_facts(chunks, facts), output_dir(spark, "batch_id_enrichment"), fmt="json")
+    return written(spark, chunk_facts(chunks, facts), work_dir(spark, "batch_id_enrichment"), fmt="json")
 
 
 def graph_request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +225,7 @@ def merged_result_document(spark: SparkSession, data_dir: str) -> DataFrame:
     total = numbered.count()
     edges = spark.createDataFrame([(0, header), (total + 1, "]}}")], "line_no long, text string")
     lines = edges.unionByName(body)
-    path = join_path(output_dir(spark, "merged_result_document"), "document")
+    path = join_path(work_dir(spark, "merged_result_document"), "document")
     lines.repartitionByRange("line_no").sortWithinPartitions("line_no").select("text").write.mode("overwrite").text(path)
     return lines
 

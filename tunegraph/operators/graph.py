@@ -30,7 +30,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunegraph.config import checkpoint_root
+from tunegraph.config import checkpoint_root, ship_package
 from tunegraph.functions.dates import age_in_years, year_of
 from tunegraph.schemas import FACT_COLUMNS
 
@@ -134,6 +134,7 @@ def _search_in_task(edges: DataFrame, root: str) -> DataFrame:
             frontier = nxt
         yield pd.DataFrame({"class": list(steps), "steps": list(steps.values())})
 
+    ship_package(edges.sparkSession)
     return edges.coalesce(1).mapInPandas(bfs, "class string, steps int")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tunegraph.config import ship_package
 from tunegraph.operators.relational import chunk_keys
 
 Fetch = Callable[[Sequence[str]], pd.DataFrame]
@@ -37,6 +38,7 @@ def batched_lookup(
     (which need not contain a ``chunk`` column; one is added).  Each chunk holds
     at most ``chunk_size`` keys, so no group handed to Python grows with the data.
     """
+    ship_package(keys.sparkSession)
     full_schema = T.StructType([T.StructField("chunk", T.IntegerType())] + list(schema.fields))
     names = [f.name for f in schema.fields]
     chunks = chunk_keys(keys, key, chunk_size).withColumnRenamed(key, "_key")

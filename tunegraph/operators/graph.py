@@ -278,12 +278,16 @@ def graph_facts(graph: DataFrame, as_of_year: int, ids: DataFrame | None = None,
     """The graph query's answer, for every catalog id or only for ``ids`` (column ``id``).
 
     Restricting to ``ids`` happens right after the required patterns, before
-    any optional value is gathered.
+    any optional value is gathered.  Needs a checkpoint directory.
     """
     closure = closure if closure is not None else subclass_closure(graph)
     pairs = qualifying_pairs(graph, closure)
     if ids is not None:
         pairs = pairs.join(ids.select("id"), "id", "left_semi")
+    # The pairs feed both the value gathering and the final rows; checkpointing
+    # them (one row per qualifying person and id) keeps either use from
+    # recomputing the required patterns or the id restriction.
+    pairs = pairs.checkpoint(eager=True)
     humans = pairs.select("human").distinct()
     sets = attribute_sets(attributes_long(graph, humans))
     return fact_rows(pairs, sets, as_of_year)

@@ -173,7 +173,7 @@ def chunk_facts(chunks: DataFrame, facts: DataFrame) -> DataFrame:
 
 def batch_id_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch enricher: graph facts per chunk of 60 ids, written as JSON files."""
-    chunks = ordered_id_chunks(spark, data_dir)
+    chunks = ordered_id_chunks(spark, data_dir).checkpoint(eager=True)
     graph = load_graph(spark, data_dir)
     facts = gq.graph_facts(graph, DEFAULT_AS_OF_YEAR, ids=chunks.select("id").distinct())
     return written(spark, chunk_facts(chunks, facts), work_dir(spark, "batch_id_enrichment"), fmt="json")

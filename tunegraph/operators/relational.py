@@ -77,7 +77,9 @@ def index_rows(
     Rows are ordered by ``block`` and then by ``order``; ``block`` must be
     monotone in the wanted order (such as ``floor(offset / size)``) or any
     bucket when the order between blocks does not matter.  ``order`` must make
-    rows unique within a block.
+    rows unique within a block.  Choose blocks so that both the number of
+    blocks per group (prefix-summed in one task per group) and the rows per
+    block (sorted in one task) stay bounded as the data grows.
     """
     blocked = df.withColumn("_blk", block)
     counts = blocked.groupBy(*groups, "_blk").agg(F.count(F.lit(1)).alias("_cnt"))

@@ -26,6 +26,8 @@ from tunegraph.sources.tables import read_table
 
 WINDOW = 60
 HEAVY_SHARE = 0.01
+# Chunks numbered together when the merged document's bindings are numbered.
+CHUNKS_PER_BLOCK = 4096
 
 NUMBERED_CTE = ID_RECORDS_CTE + """,
 numbered AS (SELECT *, row_number() OVER (PARTITION BY "partition" ORDER BY "offset") - 1 AS n FROM id_records)
@@ -216,7 +218,10 @@ def merged_result_document(spark: SparkSession, data_dir: str) -> DataFrame:
         F.xxhash64(*FACT_COLUMNS).alias("_h"),
         _binding_json().alias("binding"),
     )
-    numbered = index_rows(keyed, [], F.col("chunk"), ["_h", "binding"], out="row_no")
+    # Blocks of CHUNKS_PER_BLOCK chunks keep both the per-block count table and
+    # each block's sort small however many chunks there are.
+    block = F.floor(F.col("chunk") / F.lit(CHUNKS_PER_BLOCK))
+    numbered = index_rows(keyed, [], block, ["chunk", "_h", "binding"], out="row_no")
     header = '{"head": {"vars": [' + ", ".join(f'"{c}"' for c in FACT_COLUMNS) + ']}, "results": {"bindings": ['
     body = numbered.select(
         (F.col("row_no") + 1).alias("line_no"),

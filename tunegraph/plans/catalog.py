@@ -123,7 +123,11 @@ def distinct_artist_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_artist_view(spark: SparkSession, facts: DataFrame, artists: DataFrame, path: str) -> DataFrame:
-    """Write the artist view to ``path`` as Parquet, replacing the previous view; return it."""
+    """Write the artist view to ``path`` as Parquet, replacing the view stored there; return it.
+
+    ``path`` is the view's home chosen by the caller, and replacing it is the
+    point of the job; the registered job writes each run to a new folder.
+    """
     return written(spark, cat.view_join(facts, artists), path)
 
 

@@ -43,6 +43,8 @@ ORACLES = {
     "credits_by_manifest": (harvest.credits_by_manifest, harvest.CREDITS_BY_MANIFEST_SQL),
     "harvest_credits": (harvest.harvest_credits, harvest.HARVEST_CREDITS_SQL),
     "uncatalogued_credit_ids": (harvest.uncatalogued_credit_ids, harvest.UNCATALOGUED_CREDIT_IDS_SQL),
+    "artist_reach": (harvest.artist_reach, harvest.ARTIST_REACH_SQL),
+    "manifest_enrichment_coverage": (harvest.manifest_enrichment_coverage, harvest.MANIFEST_ENRICHMENT_COVERAGE_SQL),
     "distinct_streamed_ids": (records.distinct_streamed_ids, records.DISTINCT_STREAMED_IDS_SQL),
     "id_chunks_of_60": (records.id_chunks_of_60, records.ID_CHUNKS_OF_60_SQL),
     "quoted_id_lists": (records.quoted_id_lists, records.QUOTED_ID_LISTS_SQL),
@@ -71,6 +73,7 @@ def test_matches_reference_sql(spark, sf001, name):
         "artist_view", "clean_catalog", "graph_artist_facts", "harvest_credits", "credits_by_manifest",
         "id_chunks_of_60", "pending_window_ids", "topic_offset_audit", "out_of_order_records",
         "view_rows_per_id", "requested_ids_without_facts", "land_id_records",
+        "artist_reach", "manifest_enrichment_coverage",
     ],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):

@@ -240,3 +240,82 @@ def uncatalogued_credit_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = id_records(read_table(spark, data_dir, "id_messages")).where(F.col("id").isNotNull())
     counts = recs.groupBy("id").agg(F.count(F.lit(1)).alias("records"))
     return counts.join(read_table(spark, data_dir, "artists_raw").select("id"), "id", "left_anti")
+
+
+ARTIST_REACH_SQL = "WITH " + HARVEST_CTE + """,
+pop AS (SELECT id, max(popularity) AS max_popularity FROM artists_raw GROUP BY id)
+SELECT h.artist_id, count(*) AS credits, count(DISTINCT h.playlist_id) AS playlists,
+       count(DISTINCT h.path) AS manifests, any_value(pop.max_popularity) AS max_popularity
+FROM harvest h LEFT JOIN pop ON pop.id = h.artist_id GROUP BY h.artist_id
+"""
+
+MANIFEST_ENRICHMENT_COVERAGE_SQL = "WITH " + HARVEST_CTE + """,
+pairs AS (SELECT DISTINCT path, artist_id FROM harvest),
+per_path AS (
+  SELECT path, count(*) AS artists,
+         count(*) FILTER (WHERE artist_id IN (SELECT id FROM artists_raw)) AS catalogued,
+         count(*) FILTER (WHERE artist_id IN (SELECT id FROM artist_facts)) AS enriched
+  FROM pairs GROUP BY path)
+SELECT m.path, coalesce(p.artists, 0) AS artists, coalesce(p.catalogued, 0) AS catalogued,
+       coalesce(p.enriched, 0) AS enriched
+FROM manifests m LEFT JOIN per_path p ON p.path = m.path
+"""
+
+
+def _playlist_artist_credits(playlists: DataFrame) -> DataFrame:
+    """Credits per (playlist, artist), counted map-side before any join."""
+    return (
+        cr.explode_credits(playlists, ["playlist_id"])
+        .groupBy("playlist_id", "artist_id")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+
+
+def _manifest_artists(entries: DataFrame, per_pair: DataFrame) -> DataFrame:
+    """Distinct (path, artist) pairs of the harvest, from distinct (path, playlist) entries."""
+    listed = entries.select("path", "playlist_id").distinct()
+    return listed.join(per_pair.select("playlist_id", "artist_id"), "playlist_id").select("path", "artist_id").distinct()
+
+
+def artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per harvested artist: credits in the harvest, playlists, manifests and best catalog popularity.
+
+    Credits are summed as (entries naming a playlist) x (credits of the artist
+    on it), so repeated entries of popular playlists are never expanded.
+    """
+    entries = cr.manifest_entries(_manifests(spark, data_dir))
+    per_pair = _playlist_artist_credits(_playlists(spark, data_dir))
+    per_playlist = entries.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("_e"))
+    credits = (
+        per_pair.join(per_playlist, "playlist_id")
+        .groupBy("artist_id")
+        .agg((F.sum(F.col("_c") * F.col("_e"))).cast("long").alias("credits"), F.count(F.lit(1)).alias("playlists"))
+    )
+    manifests = _manifest_artists(entries, per_pair).groupBy("artist_id").agg(F.count(F.lit(1)).alias("manifests"))
+    popularity = read_table(spark, data_dir, "artists_raw").groupBy(F.col("id").alias("artist_id")).agg(
+        F.max("popularity").alias("max_popularity")
+    )
+    return (
+        credits.join(manifests, "artist_id")
+        .join(popularity, "artist_id", "left")
+        .select("artist_id", "credits", "playlists", "manifests", "max_popularity")
+    )
+
+
+def manifest_enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per manifest: distinct harvested artists, how many the catalog knows, how many have landed facts."""
+    manifests = _manifests(spark, data_dir)
+    pairs = _manifest_artists(cr.manifest_entries(manifests), _playlist_artist_credits(_playlists(spark, data_dir)))
+    catalogued = read_table(spark, data_dir, "artists_raw").select(F.col("id").alias("artist_id")).distinct()
+    enriched = read_table(spark, data_dir, "artist_facts").select(F.col("id").alias("artist_id")).distinct()
+    flagged = (
+        pairs.join(catalogued.withColumn("_cat", F.lit(1)), "artist_id", "left")
+        .join(enriched.withColumn("_enr", F.lit(1)), "artist_id", "left")
+    )
+    per_path = flagged.groupBy("path").agg(
+        F.count(F.lit(1)).alias("artists"), F.count("_cat").alias("catalogued"), F.count("_enr").alias("enriched")
+    )
+    zero = F.lit(0).cast("long")
+    return manifests.select("path").join(per_path, "path", "left").select(
+        "path", *[F.coalesce(c, zero).alias(c) for c in ("artists", "catalogued", "enriched")]
+    )

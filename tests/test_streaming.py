@@ -90,3 +90,31 @@ def test_manifest_ingestion_handles_each_file_once(spark):
         ("inbox/m3.txt", 0, "spotify:playlist:C", "C"),
         ("inbox/m3.txt", 1, "spotify:playlist:C", "C"),
     ]
+
+
+def test_first_seen_with_snapshots_matches_brute_force(spark):
+    from tunegraph.plans.streams import first_seen_ids_stream
+
+    work = tempfile.mkdtemp(prefix="first-seen-")
+    folder = os.path.join(work, "topic")
+    os.makedirs(folder)
+    # Made-up id records over five files; a copy of one record lands in a later file's batch too.
+    recs = [(i % 3, 100 + i, f'"a{i % 5}"' if i % 7 else None) for i in range(200)]
+    for n in range(5):
+        part = recs[n * 40:(n + 1) * 40] + ([recs[0]] if n == 0 else [])
+        write_records(folder, f"id_messages-{n:04d}.parquet", part)
+    stream = stream_table(spark, folder, "id_messages", max_files_per_trigger=1).select(
+        "partition", "offset", "timestamp", message_id("value").alias("id")
+    )
+    got = {r["id"]: (r["partition"], r["offset"], r["records"]) for r in first_seen_ids_stream(
+        spark, stream, os.path.join(work, "state"), snapshot_every=2).collect()}
+    want = {}
+    for p, o, v in recs:
+        if v is None:
+            continue
+        key = v.strip('"')
+        first, count = want.get(key, ((p, o), 0))
+        want[key] = (min(first, (p, o), key=lambda t: (t[1], t[0])), count + 1)
+    assert got == {k: (f[0], f[1], c) for k, (f, c) in want.items()}
+    snapshots = [d for d in os.listdir(os.path.join(work, "state", "snapshots")) if d.startswith("snapshot=")]
+    assert len(snapshots) >= 3

@@ -11,9 +11,11 @@ Evaluation plan
 ---------------
 1. The graph is the distinct union of the statement tables, filtered to the
    properties in use before the union so the filter reaches the Parquet scan.
-2. The subclass closure is a breadth-first search backwards from the root; each
-   round's result is checkpointed, so lineage stays short and a lost executor
-   only repeats one round.
+2. The subclass closure is a breadth-first search backwards from the root over
+   the subclass edges, cut from the graph once and counted: an edge list within
+   a fixed bound (a class vocabulary) is searched inside one task, a larger one
+   by a distributed frontier loop whose rounds are checkpointed, so lineage
+   stays short and a lost executor only repeats one round.
 3. Required patterns are checked with one aggregation per subject (flags
    combined map-side), then joined to the person's catalog ids.
 4. Optional values are gathered in long form, one row per ``(human, attribute,

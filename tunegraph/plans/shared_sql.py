@@ -1,9 +1,10 @@
 """DuckDB reference SQL fragments shared by several jobs' reference queries.
 
 Each fragment is a list of common table expressions; a job's reference query
-is ``WITH RECURSIVE <fragments> SELECT ...``.  They restate the job contracts
-directly (EXISTS for required patterns, one LEFT JOIN per optional value set)
-rather than the Spark plans, so they serve as independent checks.
+is ``WITH RECURSIVE <fragments> SELECT ...``.  They state what each job
+returns in the plainest SQL (EXISTS for required patterns, one LEFT JOIN per
+optional value set) rather than following the Spark plans, so they serve as
+independent checks.
 """
 
 from __future__ import annotations

@@ -24,10 +24,12 @@ def manifest_entries(manifests: DataFrame) -> DataFrame:
 
 def resolve_entries(entries: DataFrame, playlists: DataFrame) -> DataFrame:
     """Each entry with ``found`` and the item count of its playlist (NULL when unknown)."""
+    # Counting one small field of each item has the same length as items and
+    # lets the Parquet scan read only that field of the nested array.
     sizes = playlists.select(
         "playlist_id",
         F.lit(True).alias("_found"),
-        F.when(F.col("items").isNotNull(), F.size("items")).cast("int").alias("items"),
+        F.when(F.col("items").isNotNull(), F.size(F.col("items.added_at"))).cast("int").alias("items"),
     )
     return entries.join(sizes, "playlist_id", "left").select(
         "path", "entry_pos", "playlist_id", F.coalesce(F.col("_found"), F.lit(False)).alias("found"), "items"

@@ -40,16 +40,18 @@ def explode_credits(df: DataFrame, keep: list[str]) -> DataFrame:
     """Flatten ``items`` into credits: ``keep`` columns plus item_pos, artist_pos, track_id, artist_id.
 
     Positions count every item, NULL ones included; items without a track and
-    artists without an id give no row.
+    artists without an id give no row.  Only the track ids and track artists
+    are taken from ``items`` (zipped by position), so the Parquet scan skips
+    the other item and track fields.
     """
-    items = df.select(*keep, F.posexplode("items").alias("item_pos", "_item")).where(
-        F.col("_item.track").isNotNull()
-    )
+    zipped = F.arrays_zip(F.col("items.track.id").alias("track_id"), F.col("items.track.artists").alias("artists"))
+    items = df.select(*keep, F.posexplode(zipped).alias("item_pos", "_item"))
+    # A missing track has no artists array, so it gives no credit row.
     artists = items.select(
         *keep,
         F.col("item_pos").cast("int").alias("item_pos"),
-        F.col("_item.track.id").alias("track_id"),
-        F.posexplode("_item.track.artists").alias("artist_pos", "_artist"),
+        F.col("_item.track_id").alias("track_id"),
+        F.posexplode("_item.artists").alias("artist_pos", "_artist"),
     )
     return artists.where(F.col("_artist.id").isNotNull()).select(
         *keep, "item_pos", F.col("artist_pos").cast("int").alias("artist_pos"), "track_id",

@@ -73,7 +73,9 @@ def test_matches_reference_sql(spark, sf001, name):
         "artist_view", "clean_catalog", "graph_artist_facts", "harvest_credits", "credits_by_manifest",
         "id_chunks_of_60", "pending_window_ids", "topic_offset_audit", "out_of_order_records",
         "view_rows_per_id", "requested_ids_without_facts", "land_id_records",
-        "artist_reach", "manifest_enrichment_coverage",
+        "artist_reach", "manifest_enrichment_coverage", "catalog_document_checks",
+        "distinct_catalog_documents", "artist_genre_instrument_sets", "graph_vs_landed_facts",
+        "first_seen_artist_ids", "resolve_manifest_entries",
     ],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):

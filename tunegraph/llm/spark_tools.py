@@ -28,7 +28,7 @@ def join_sized(large: DataFrame, small: DataFrame, keys: list[str], how: str = "
     return large.join(F.broadcast(small) if small.count() <= BROADCAST_ROWS else small, keys, how)
 
 
-def numbered(df: DataFrame, groups: list[str], unique: str, rows: int, out: str, block_rows: int = 20_000) -> DataFrame:
+def numbered(df: DataFrame, groups: list[str], unique: str, rows: int, out: str, block_rows: int = 5_000) -> DataFrame:
     """Number the rows of each group 0, 1, 2... in a fixed pseudo-random order of the ``unique`` column.
 
     ``rows`` is the row count of the whole table; it sets how many blocks each

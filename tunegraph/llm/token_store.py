@@ -15,6 +15,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ from tunegraph.llm.words import find_words, text_slices, word_bytes
 SEGMENT_IDS = 500_000
 RANK_BITS = 512
 # Words whose ids a task remembers; beyond this it starts afresh.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 600_000
 
 _ONES = np.array([bin(b).count("1") for b in range(256)], dtype=np.uint32)
 _SEGMENT = "part int, segment int, start_in_part long, doc_ids array<long>, lengths array<long>, levels array<binary>, bitmaps array<binary>, ranks array<binary>"
@@ -74,6 +76,21 @@ def id_at(place: int, levels: list[bytes], bitmaps: list[bytes], ranks: list[byt
     return value
 
 
+# Marks that end a word for any tokenizer that splits letters from punctuation.
+_MARKS = np.zeros(256, dtype=bool)
+_MARKS[list(b"!\"#$%&()*+,-./:;<=>?@[]^_{|}~")] = True
+_LETTERS = np.zeros(256, dtype=bool)
+_LETTERS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
+
+
+def _ends_before_marks(text: np.ndarray) -> np.ndarray:
+    """Places where a mark follows an ASCII letter or a Latin letter with an accent."""
+    marks = np.flatnonzero(_MARKS[text])
+    marks = marks[marks > 1]
+    last, lead = text[marks - 1], text[marks - 2]
+    return marks[_LETTERS[last] | ((lead == 0xC3) & (last >= 0x80) & (last != 0x97) & (last != 0xB7))]
+
+
 class _WordEncoder:
     """Token ids of texts, word by word, with the ids of words met before kept."""
 
@@ -86,32 +103,38 @@ class _WordEncoder:
 
     def forget(self) -> None:
         self.known: dict[int, int] = {}
-        self.ids, self.ends = [np.zeros(0, np.uint32)], [0]
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _learn(self, keys: list[int], words: list[str]) -> None:
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self.known.update(zip(keys, range(len(self.known), len(self.known) + len(keys)), strict=True))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64))])
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         for first, last, text, offsets in text_slices(column):
-            # A special token's string holds "<|" and must keep its case.
-            found = find_words(text, offsets, lower=b"<|" not in text.tobytes())
+            plain = b"<|" not in text.tobytes()  # else a special token may be there: it keeps its case and marks
+            found = find_words(text, offsets, lower=plain, cuts=_ends_before_marks(text) if plain else None)
             keys, one, place = np.unique(found.hashes(), return_index=True, return_inverse=True)
             if len(self.known) > KNOWN_WORDS:
                 self.forget()
-            known = [self.known.get(k, -1) for k in keys.tolist()]
-            new = [i for i, k in enumerate(known) if k < 0]
-            words = [w.decode() for w in word_bytes(found, one[new]).to_pylist()]
-            for i, e in zip(new, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-                known[i] = self.known[int(keys[i])] = len(self.ends) - 1
-                self.ids.append(np.array(e.ids, dtype=np.uint32))
-                self.ends.append(self.ends[-1] + len(e.ids))
-            self.ids = [np.concatenate(self.ids)]
-            ends = np.array(self.ends)
-            word = np.array(known, dtype=np.int64)[place]
-            sizes = ends[word + 1] - ends[word] if len(word) else np.zeros(0, np.int64)
+            listed = keys.tolist()
+            new = [i for i, k in enumerate(listed) if k not in self.known]
+            self._learn([listed[i] for i in new], [w.decode() for w in word_bytes(found, one[new]).to_pylist()])
+            word = np.fromiter(map(self.known.__getitem__, listed), np.int64, len(listed))[place]
+            sizes = self.ends[word + 1] - self.ends[word]
             until = np.concatenate([[0], np.cumsum(sizes)])
-            flat = self.ids[0][np.arange(until[-1]) + np.repeat(ends[word] - until[:-1], sizes)] if len(word) else np.zeros(0, np.uint32)
+            flat = self.ids[np.arange(until[-1]) + np.repeat(self.ends[word] - until[:-1], sizes)]
             for i in range(last - first):
                 yield flat[until[found.rows[i]]:until[found.rows[i + 1]]]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> _WordEncoder:
+    """One encoder for all tasks of a Python worker, so that later tasks know the words of earlier ones."""
+    return _WordEncoder(tokenizer)
+
+
 def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, order_by: Column | None = None, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every whole text, end it with ``end_id`` and write the ids to a new folder ``path``.
 
@@ -125,7 +148,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, o
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, segment, start = _WordEncoder(tokenizer.value), TaskContext.get().partitionId(), 0, 0
+        encoder, part, segment, start = _encoder(tokenizer.value), TaskContext.get().partitionId(), 0, 0
         ids: list[int] = []
         texts: list[np.ndarray] = []
         held = 0

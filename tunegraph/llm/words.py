@@ -94,16 +94,20 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
         first = last
 
 
-def find_words(text: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
-    """Locate the words of each row; ``lower`` maps A-Z to a-z in the bytes kept."""
+def find_words(text: np.ndarray, offsets: np.ndarray, lower: bool = True, cuts: np.ndarray | None = None) -> Words:
+    """Locate the words of each row; ``lower`` maps A-Z to a-z in the bytes kept.
+
+    ``cuts`` are byte positions before which a word ends as well.
+    """
     inside = ~_SEPARATORS[text]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
-    edges = offsets[1:-1]
-    edges = edges[(edges > 0) & (edges < len(text))]
-    begins[edges] = inside[edges]
-    stops[edges - 1] = inside[edges - 1]
+    for edges in (offsets[1:-1], cuts):
+        if edges is not None:
+            edges = edges[(edges > 0) & (edges < len(text))]
+            begins[edges] = inside[edges]
+            stops[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     return Words(_LOWER[text] if lower else text, starts, ends, np.searchsorted(starts, offsets))
 

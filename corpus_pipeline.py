@@ -17,7 +17,7 @@ from tunegraph.llm.jaccard_join import similar_documents
 from tunegraph.llm.mixing import in_mixed_order
 from tunegraph.llm.quality import learn_quality, score_quality
 from tunegraph.llm.queries import WORD_TOKENIZER, WORD_TOKENIZER_END, tokenizer_file
-from tunegraph.llm.spark_tools import join_sized, saved
+from tunegraph.llm.spark_tools import all_columns, free_name, join_sized, saved
 from tunegraph.llm.token_store import read_documents, write_tokens
 from tunegraph.sources.tables import table_path
 
@@ -25,18 +25,19 @@ from tunegraph.sources.tables import table_path
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that a classifier learned from ``labels`` scores below one half."""
     machine = learn_quality(docs, spark.read.parquet(table_path(data_dir, "labels")))
-    return score_quality(docs, machine, out="_score").where("_score >= 0.5").select(*docs.columns)
+    score = free_name(docs, "score")
+    return score_quality(docs, machine, out=score).where(F.col(score) >= 0.5).select(*all_columns(docs))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares four fifths of its five-word shingles."""
     others = saved(similar_documents(docs).where("component_id <> doc_id").select("doc_id"))
-    return join_sized(docs, others, ["doc_id"], "left_anti").select(*docs.columns)
+    return join_sized(docs, others, ["doc_id"], "left_anti").select(*all_columns(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold an item of ``benchmark``."""
-    return without_leaks(docs, spark.read.parquet(table_path(data_dir, "benchmark"))).select(*docs.columns)
+    return without_leaks(docs, spark.read.parquet(table_path(data_dir, "benchmark"))).select(*all_columns(docs))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

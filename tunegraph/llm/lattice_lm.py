@@ -187,7 +187,7 @@ def score_texts(docs: DataFrame, training: DataFrame, vocabulary: list[bytes], r
                 row = np.repeat(np.arange(n), np.diff(found.rows))
                 place = np.minimum(np.searchsorted(keys, h), max(0, len(keys) - 1))
                 hit = keys[place] == h if len(keys) else np.zeros(len(h), dtype=bool)
-                sums = [np.bincount(row[hit], values[place[hit]], n) for values in logs]
+                sums = [np.bincount(row[hit], values[place[hit]], n).astype(np.float64) for values in logs]
                 hits = np.bincount(row[hit], minlength=n).astype(np.int64)
                 none = pa.nulls(n, pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(ids[first:last]), none, pa.array(hits), pa.array(sums[0]), pa.array(sums[1])], names=["id", "key", "n", "x", "y"])

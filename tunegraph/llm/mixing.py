@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunegraph.llm.spark_tools import join_sized, numbered, saved
+from tunegraph.llm.spark_tools import all_columns, free_name, join_sized, numbered, saved
 
 _ROUND = """
 aggregate(
@@ -87,5 +87,6 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, block_rows: int =
 
 def in_mixed_order(docs: DataFrame, weight: Column | None = None, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
     """All columns of the documents, laid out so that written files follow the mixture from first to last."""
-    places = saved(mix_sources(docs, weight, id_col=id_col, source_col=source_col).select(id_col, F.col("position").alias("_position")))
-    return join_sized(docs, places, [id_col]).repartitionByRange("_position").sortWithinPartitions("_position").select(*docs.columns)
+    place = free_name(docs, "position")
+    places = saved(mix_sources(docs, weight, id_col=id_col, source_col=source_col).select(id_col, F.col("position").alias(place)))
+    return join_sized(docs, places, [id_col]).repartitionByRange(place).sortWithinPartitions(place).select(*all_columns(docs))

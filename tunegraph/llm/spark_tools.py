@@ -20,6 +20,19 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def all_columns(df: DataFrame) -> list[Column]:
+    """Every column of a table, whatever characters its name has."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns]
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """A column name that the table doesn't have: ``name``, with underscores added as needed."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def join_sized(large: DataFrame, small: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join with a table of narrow rows: broadcast when its counted size allows, else shuffled.
 

@@ -29,12 +29,15 @@ def test_closure_cycle_diamond_and_dead_chain(spark):
     assert got == {"Q483501": 0, "A": 1, "B": 2, "C": 2, "D": 3}
 
 
-def test_closure_distributed_rounds_match_single_task(spark):
-    edges = [(f"N{i}", "P279", f"N{i // 3}") for i in range(1, 200)] + [("N0", "P279", "Q483501"), ("N5", "P279", "N150")]
-    g = triples(spark, edges)
-    local = {tuple(r) for r in gq.subclass_closure(g).collect()}
-    rounds = {tuple(r) for r in gq.subclass_closure(g, local_limit=0).collect()}
-    assert local == rounds and len(local) == 201
+def test_closure_matches_plain_search_over_many_steps(spark):
+    edges = [(f"N{i}", f"N{i // 3 if i % 2 else i - 1}") for i in range(1, 60)] + [("N0", "Q483501"), ("N5", "N50")]
+    steps, frontier = {"Q483501": 0}, ["Q483501"]
+    while frontier:
+        found = {sub for sub, sup in edges if sup in frontier} - set(steps)
+        steps |= {c: steps[frontier[0]] + 1 for c in found}
+        frontier = sorted(found)
+    got = {r["class"]: r["steps"] for r in gq.subclass_closure(triples(spark, [(a, "P279", b) for a, b in edges])).collect()}
+    assert got == steps and max(steps.values()) > 5
 
 
 def test_index_rows_matches_sorting(spark):

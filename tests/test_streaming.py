@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from tunegraph.functions.text import message_id
 from tunegraph.sources.tables import stream_table
 from tunegraph.streaming.ingest import ingest_manifests
-from tunegraph.streaming.runner import run_available
+from tunegraph.streaming.runner import new_records, run_available
 from tunegraph.streaming.windows import count_windows_stream
 
 TOPIC = pa.schema(
@@ -45,7 +45,7 @@ def write_records(folder, name, records):
 
 def windows_once(spark, folder, checkpoint, sink):
     src = stream_table(spark, folder, "id_messages")
-    recs = src.select("partition", "offset", message_id("value").alias("id"))
+    recs = new_records(src).select("partition", "offset", message_id("value").alias("id"))
     run_available(count_windows_stream(recs, 60), checkpoint, sink=sink)
     return spark.read.parquet(sink)
 
@@ -101,9 +101,9 @@ def test_first_seen_with_snapshots_matches_brute_force(spark):
     # Made-up id records over five files; a copy of one record lands in a later file's batch too.
     recs = [(i % 3, 100 + i, f'"a{i % 5}"' if i % 7 else None) for i in range(200)]
     for n in range(5):
-        part = recs[n * 40:(n + 1) * 40] + ([recs[0]] if n == 0 else [])
+        part = recs[n * 40:(n + 1) * 40] + ([recs[0]] if n in (0, 3) else [])
         write_records(folder, f"id_messages-{n:04d}.parquet", part)
-    stream = stream_table(spark, folder, "id_messages", max_files_per_trigger=1).select(
+    stream = new_records(stream_table(spark, folder, "id_messages", max_files_per_trigger=1)).select(
         "partition", "offset", "timestamp", message_id("value").alias("id")
     )
     got = {r["id"]: (r["partition"], r["offset"], r["records"]) for r in first_seen_ids_stream(
@@ -118,3 +118,106 @@ def test_first_seen_with_snapshots_matches_brute_force(spark):
     assert got == {k: (f[0], f[1], c) for k, (f, c) in want.items()}
     snapshots = [d for d in os.listdir(os.path.join(work, "state", "snapshots")) if d.startswith("snapshot=")]
     assert len(snapshots) >= 3
+
+
+def topic_table(root, name):
+    """A data folder whose topic table ``name`` is itself a folder of files."""
+    folder = os.path.join(root, f"{name}.parquet")
+    os.makedirs(folder)
+    return folder
+
+
+def test_jobs_read_topics_stored_as_folders_and_count_redeliveries_once(spark):
+    from tunegraph.plans import streams
+
+    root = tempfile.mkdtemp(prefix="topic-folder-")
+    folder = topic_table(root, "id_messages")
+    # Made-up ids, some blank inside their quotes.
+    recs = [(i % 2, i // 2, f"a{i % 7}" if i % 10 else '" "') for i in range(400)]
+    write_records(folder, "part-1.parquet", recs[200:])
+    assert streams.land_id_records(spark, root).count() == 180
+    # Lower offsets come later, and with them copies of records landed before.
+    write_records(folder, "part-2.parquet", recs[:200] + recs[300:350])
+    landed = streams.land_id_records(spark, root)
+    want = {(p, o, v) for p, o, v in recs if v != '" "'}
+    assert {(r["partition"], r["offset"], r["id"]) for r in landed.collect()} == want and landed.count() == len(want)
+    first = streams.first_seen_artist_ids(spark, root)
+    assert sum(r["records"] for r in first.collect()) == len(want)
+
+
+def test_windows_keep_records_that_arrive_out_of_order(spark):
+    work = tempfile.mkdtemp(prefix="late-")
+    folder = os.path.join(work, "topic")
+    os.makedirs(folder)
+    recs = [(0, i, f"id{i}") for i in range(180)]
+    write_records(folder, "id_messages-1.parquet", recs[100:])
+    windows_once(spark, folder, os.path.join(work, "ck"), os.path.join(work, "out"))
+    write_records(folder, "id_messages-2.parquet", recs[:100] + recs[120:130])
+    out = windows_once(spark, folder, os.path.join(work, "ck"), os.path.join(work, "out")).collect()
+    assert sorted(i for r in out for i in r["ids"]) == sorted(v for _, _, v in recs)
+    assert sorted(r["window"] for r in out) == [0, 1, 2]
+
+
+def test_count_windows_take_time_in_line_with_records():
+    import time
+
+    import pandas as pd
+
+    from tunegraph.streaming.windows import make_window_step
+
+    class State:
+        exists = hasTimedOut = False
+
+        def update(self, value):
+            self.value = value
+
+    def seconds(n):
+        rows, state, start = pd.DataFrame({"offset": range(n), "id": ["a"] * n}), State(), time.perf_counter()
+        (out,) = make_window_step(60, None)((0,), iter([rows]), state)
+        assert len(out) == n // 60 and len(state.value[1]) == n % 60
+        return time.perf_counter() - start
+
+    seconds(60_000)
+    assert seconds(1_600_000) < 40 * max(seconds(200_000), 0.02)
+
+
+def test_document_landing_is_strict_and_keeps_microseconds(spark):
+    from tunegraph.plans import streams
+
+    root = tempfile.mkdtemp(prefix="documents-")
+    folder = topic_table(root, "artist_messages")
+    # Made-up documents; only the first two and the last are valid.
+    texts = ['{"id":"a"}', ' {"id":"b","images":[{"url":"u","height":1,"width":null},{"url":null}]} ', '{"id":"a"} {"id":"b"}', '{"id":"a"} x', '{"id":"a"}] {"b":1}',
+             '{"id":"a"},{"id":"b"}', '{"id":"c","images":[{"url":5}]}', '{"id":"c","images":[{"url":{"x":1}}]}', '[{"id":"a"}]', '{"id":"d","images":[]}']
+    write_records(folder, "part-1.parquet", [(0, i, t) for i, t in enumerate(texts)])
+    table = pq.read_table(os.path.join(folder, "part-1.parquet"))
+    times = [t.replace(microsecond=123456) for t in table["timestamp"].to_pylist()]
+    pq.write_table(table.set_column(3, "timestamp", pa.array(times, TOPIC.field("timestamp").type)), os.path.join(folder, "part-1.parquet"))
+    landed = streams.land_artist_documents(spark, root).collect()
+    assert sorted(r["id"] for r in landed) == ["a", "b", "d"]
+    assert {r["timestamp"].microsecond for r in landed} == {123456}
+
+
+def test_long_quoted_csv_fields(spark):
+    from tunegraph.functions.csv import csv_records, field_count, strip_line_end
+
+    record = 'a,"' + 'x""y,' * 25_000 + '",b\r\n'
+    df = spark.createDataFrame([(record * 2 + "cut",)], "body string").select(csv_records("body").alias("r"))
+    got = df.selectExpr("size(r) as n", "r[0] as r").select("n", "r", field_count(strip_line_end("r")).alias("fields")).first()
+    assert (got["n"], got["r"], got["fields"]) == (2, record, 3)
+
+
+def test_replaced_table_stays_readable_when_a_run_fails(spark):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from tunegraph.plans.common import current_table, replace_table
+
+    base = os.path.join(tempfile.mkdtemp(prefix="view-"), "view")
+    assert current_table(spark, base) is None
+    replace_table(spark, base, spark.range(3))
+    with pytest.raises(Exception, match="made to fail"):
+        replace_table(spark, base, spark.range(9).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")))
+    assert current_table(spark, base).count() == 3
+    assert replace_table(spark, base, spark.range(5)).count() == 5
+    assert current_table(spark, base).count() == 5

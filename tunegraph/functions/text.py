@@ -47,10 +47,10 @@ def message_id(value: Column | str) -> Column:
     """The artist id carried by a message value, or NULL.
 
     The binary value is decoded as UTF-8, surrounding whitespace is removed and
-    then one pair of enclosing double quotes; NULL or empty results give NULL.
+    then one pair of enclosing double quotes; NULL or blank results give NULL.
     """
     s = strip_enclosing_quotes(strip_space(_col(value).cast("string")))
-    return F.when(s != "", s)
+    return F.when(strip_space(s) != "", s)
 
 
 def join_non_blank(arr: Column | str, sep: str) -> Column:

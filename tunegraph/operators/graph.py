@@ -12,10 +12,9 @@ Evaluation plan
 1. The graph is the distinct union of the statement tables, filtered to the
    properties in use before the union so the filter reaches the Parquet scan.
 2. The subclass closure is a breadth-first search backwards from the root over
-   the subclass edges, cut from the graph once and counted: an edge list within
-   a fixed bound (a class vocabulary) is searched inside one task, a larger one
-   by a distributed frontier loop whose rounds are checkpointed, so lineage
-   stays short and a lost executor only repeats one round.
+   the subclass edges, cut from the graph once: joins with a frontier whose
+   rounds are checkpointed, so lineage stays short and a lost executor only
+   repeats one round.
 3. Required patterns are checked with one aggregation per subject (flags
    combined map-side), then joined to the person's catalog ids.
 4. Optional values are gathered in long form, one row per ``(human, attribute,
@@ -32,7 +31,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunegraph.config import checkpoint_root, ship_package
+from tunegraph.config import checkpoint_root
 from tunegraph.functions.dates import age_in_years, year_of
 from tunegraph.schemas import FACT_COLUMNS
 
@@ -62,8 +61,6 @@ QUERY_PROPERTIES = sorted(
     | set(DIRECT_PROPERTIES.values())
 )
 
-DEFAULT_MAX_ROUNDS = 10_000
-
 
 def graph_of(statements: Iterable[DataFrame], properties: Sequence[str] | None = None) -> DataFrame:
     """Distinct union of statement tables, optionally only for some properties."""
@@ -108,82 +105,33 @@ def labels_in(graph: DataFrame, lang: str = ENGLISH) -> DataFrame:
     )
 
 
-# Edge lists up to this many rows are searched in one task, as a broadcast side would be.
-LOCAL_SEARCH_EDGES = 1_000_000
-
-
-def _search_in_task(edges: DataFrame, root: str) -> DataFrame:
-    """Breadth-first search over a size-checked edge list inside a single task."""
-
-    def bfs(batches):
-        import pandas as pd
+# Steps taken between two checkpoints of the subclass search.
+STEPS_PER_ROUND = 4
 
-        frames = [b for b in batches if len(b)]
-        parents: dict[str, list[str]] = {}
-        if frames:
-            allpairs = pd.concat(frames, ignore_index=True)
-            for sub, sup in zip(allpairs["sub"], allpairs["sup"]):
-                parents.setdefault(sup, []).append(sub)
-        steps = {root: 0}
-        frontier = [root]
-        while frontier:
-            nxt = []
-            for c in frontier:
-                for sub in parents.get(c, ()):
-                    if sub not in steps:
-                        steps[sub] = steps[c] + 1
-                        nxt.append(sub)
-            frontier = nxt
-        yield pd.DataFrame({"class": list(steps), "steps": list(steps.values())})
 
-    ship_package(edges.sparkSession)
-    return edges.coalesce(1).mapInPandas(bfs, "class string, steps int")
-
-
-def _search_in_rounds(edges: DataFrame, root: str, max_rounds: int) -> DataFrame:
-    """Breadth-first search with one Spark round per step; each round is checkpointed."""
-    spark = edges.sparkSession
-    reached = spark.createDataFrame([(root, 0)], "class string, steps int")
-    rounds = 0
-    while True:
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError(f"subclass closure did not settle within {max_rounds} rounds")
-        frontier = reached.where(F.col("steps") == rounds - 1).select(F.col("class").alias("sup"))
-        found = (
-            edges.join(frontier, "sup")
-            .select(F.col("sub").alias("class"))
-            .distinct()
-            .join(reached.select("class"), "class", "left_anti")
-            .withColumn("steps", F.lit(rounds))
-        )
-        reached = reached.unionByName(found).checkpoint(eager=True)
-        if reached.where(F.col("steps") == rounds).isEmpty():
-            return reached
-
-
-def subclass_closure(
-    graph: DataFrame,
-    root: str = ARTIST_CLASS,
-    edge: str = SUBCLASS_OF,
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
-    local_limit: int = LOCAL_SEARCH_EDGES,
-) -> DataFrame:
+def subclass_closure(graph: DataFrame, root: str = ARTIST_CLASS, edge: str = SUBCLASS_OF) -> DataFrame:
     """Every class reaching ``root`` by zero or more ``edge`` steps, with the least step count.
 
-    Breadth-first search from the root against the edge direction: a class
-    reached once is never expanded again, so cycles and diamonds end the
-    search.  The edge list is cut from the graph once and counted; a list of
-    at most ``local_limit`` edges (a class vocabulary) is searched inside one
-    task, a larger one by a distributed frontier loop that anti-joins the
-    reached classes and checkpoints every round.
+    Breadth-first search from the root against the edge direction. Each round
+    goes a few steps on from the classes that the last one reached at its end,
+    keeps the least step count per class and is checkpointed. A class found
+    again, through a cycle or a diamond, keeps its lower count, so the search
+    ends by itself.
     """
     spark = graph.sparkSession
     checkpoint_root(spark)
     edges = match_pattern(graph, edge, s_as="sub", o_as="sup").distinct().checkpoint(eager=True)
-    if edges.count() <= local_limit:
-        return _search_in_task(edges, root).checkpoint(eager=True)
-    return _search_in_rounds(edges, root, max_rounds)
+    reached, depth = spark.createDataFrame([(root, 0)], "class string, steps int"), 0
+    while True:
+        found = reached
+        frontier = reached.where(F.col("steps") == depth).select("class")
+        for step in range(depth + 1, depth + STEPS_PER_ROUND + 1):
+            frontier = edges.join(frontier.withColumnRenamed("class", "sup"), "sup").select(F.col("sub").alias("class")).distinct()
+            found = found.unionByName(frontier.withColumn("steps", F.lit(step)))
+        reached = found.groupBy("class").agg(F.min("steps").alias("steps")).checkpoint(eager=True)
+        depth += STEPS_PER_ROUND
+        if reached.where(F.col("steps") == depth).isEmpty():
+            return reached
 
 
 def requirement_flags(graph: DataFrame, closure: DataFrame) -> DataFrame:

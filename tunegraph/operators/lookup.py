@@ -35,7 +35,7 @@ def batched_lookup(
     """Enrich the distinct non-NULL values of ``keys[key]`` chunk by chunk.
 
     ``fetch(list_of_keys)`` returns a pandas DataFrame matching ``schema``
-    (which need not contain a ``chunk`` column; one is added).  Each chunk holds
+    (which need not contain a ``chunk`` column; one is added), or None for no answer.  Each chunk holds
     at most ``chunk_size`` keys, so no group handed to Python grows with the data.
     """
     ship_package(keys.sparkSession)
@@ -50,6 +50,8 @@ def batched_lookup(
             time.sleep(pause_seconds)
         chunk_no = int(pdf["chunk"].iloc[0])
         result = fetch(sorted(pdf["_key"].tolist()))
+        if result is None:  # the service knew none of the chunk's keys
+            result = pd.DataFrame(columns=names)
         result = result.reindex(columns=names)
         result.insert(0, "chunk", chunk_no)
         return result

@@ -38,7 +38,7 @@ def id_records(messages: DataFrame) -> DataFrame:
     recs = distinct_records(messages.select("partition", "offset", "timestamp", "value"))
     trimmed = recs.select("partition", "offset", "timestamp", strip_space(F.col("value").cast("string")).alias("_v"))
     unquoted = strip_enclosing_quotes("_v")
-    return trimmed.select("partition", "offset", "timestamp", F.when(unquoted != "", unquoted).alias("id"))
+    return trimmed.select("partition", "offset", "timestamp", F.when(strip_space(unquoted) != "", unquoted).alias("id"))
 
 
 def number_records(records: DataFrame, out: str = "n", block: int = OFFSET_BLOCK) -> DataFrame:

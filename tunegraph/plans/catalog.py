@@ -11,11 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunegraph.config import work_dir
 from tunegraph.functions.docs import encode_artist_doc
 from tunegraph.operators import catalog as cat
 from tunegraph.operators.relational import dedup_rows
-from tunegraph.plans.common import written
+from tunegraph.plans.common import replace_table, run_folder, written
 from tunegraph.schemas import ARTIST_FIELDS, FACT_COLUMNS
 from tunegraph.sources.tables import read_table
 
@@ -135,7 +134,7 @@ def artist_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The denormalised artist view from landed facts and catalog documents (flagship job)."""
     facts = read_table(spark, data_dir, "artist_facts")
     artists = read_table(spark, data_dir, "artists_raw")
-    return build_artist_view(spark, facts, artists, work_dir(spark, "artist_view"))
+    return replace_table(spark, run_folder(spark, "artist_view", data_dir), cat.view_join(facts, artists))
 
 
 def view_rows_per_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tunegraph.config import checkpoint_root, join_path
 
@@ -16,6 +22,47 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return join_path(checkpoint_root(spark), "outputs", name)
 
 
+def run_folder(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Output and checkpoint folder of one job over one data folder; reruns resume there."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return join_path(output_dir(spark, name), digest)
+
+
+def _versions(spark: SparkSession, base: str) -> list[tuple[int, str]]:
+    """The tables under ``base`` whose writing was completed, oldest first."""
+    try:
+        rows = spark.read.schema("version int, path string").parquet(join_path(base, "complete")).collect()
+    except AnalysisException:  # nothing was completed there yet
+        return []
+    return sorted((r.version, r.path) for r in rows)
+
+
+def replace_table(spark: SparkSession, base: str, df: DataFrame) -> DataFrame:
+    """Make ``df`` the current table under ``base`` and return it as written.
+
+    The rows go to a folder of their own, which is listed as the newest version
+    only once it is complete: until then, and if the run fails, readers of
+    ``current_table`` get the previous one.
+    """
+    versions, path = _versions(spark, base), join_path(base, f"table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    number = versions[-1][0] + 1 if versions else 0
+    spark.createDataFrame([(number, path)], "version int, path string").write.mode("append").parquet(join_path(base, "complete"))
+    return spark.read.parquet(path)
+
+
+def current_table(spark: SparkSession, base: str) -> DataFrame | None:
+    """The newest complete table under ``base``, or None."""
+    versions = _versions(spark, base)
+    return spark.read.parquet(versions[-1][1]) if versions else None
+
+
+def stored_once(spark: SparkSession, base: str, schema: T.StructType, build: Callable[[], DataFrame]) -> DataFrame:
+    """A table that is built at its first use and read from ``base`` after that."""
+    known = current_table(spark, base)
+    return (replace_table(spark, base, build()) if known is None else known).select(*schema.fieldNames())
+
+
 def written(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` to ``path`` (replacing it) and return the written table read back."""
     if fmt == "parquet":

@@ -16,7 +16,7 @@ from tunegraph.operators import catalog as cat
 from tunegraph.operators import graph as gq
 from tunegraph.operators.records import id_records
 from tunegraph.operators.relational import sorted_set
-from tunegraph.plans.common import written
+from tunegraph.plans.common import replace_table, run_folder
 from tunegraph.plans.shared_sql import GRAPH_CTES, GRAPH_FACTS_CTES, ID_RECORDS_CTE, VALUE_SET_CTES, age_sql, year_sql
 from tunegraph.schemas import FACT_COLUMNS
 from tunegraph.sources.tables import read_table
@@ -253,4 +253,4 @@ def graph_artist_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artist view rebuilt from a fresh graph evaluation instead of landed facts."""
     facts = gq.graph_facts(load_graph(spark, data_dir), DEFAULT_AS_OF_YEAR)
     artists = read_table(spark, data_dir, "artists_raw")
-    return written(spark, cat.view_join(facts, artists), work_dir(spark, "graph_artist_view"))
+    return replace_table(spark, run_folder(spark, "graph_artist_view", data_dir), cat.view_join(facts, artists))

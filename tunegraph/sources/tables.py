@@ -23,16 +23,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table file, or every later file of the same name pattern, as a stream.
+    """Read one table as a stream, whether it is a file, several files or a folder of them.
 
-    The file source watches ``data_dir`` and picks only files called
-    ``<name>*.parquet`` (such as ``id_messages.parquet`` or ``id_messages-0001.parquet``);
-    new files landing there later are read once each.
+    The file source watches everything in ``data_dir`` called ``<name>*.parquet``
+    (such as ``id_messages.parquet``, ``id_messages-0001.parquet`` or the files in
+    a folder ``id_messages.parquet``); files landing there later are read once each.
     """
-    reader = (
-        spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
+    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    return reader.parquet(join_path(data_dir, f"{name}*.parquet"))

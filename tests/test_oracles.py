@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duckdb_rows, spark_rows
-from tunegraph.plans import catalog, graph, harvest, records, streams
+from tunegraph.plans import catalog, graph, harvest, records, reports, streams
 
 ORACLES = {
     "artist_view": (catalog.artist_view, catalog.ARTIST_VIEW_SQL),
@@ -56,6 +56,7 @@ ORACLES = {
     "batch_id_enrichment": (records.batch_id_enrichment, records.BATCH_ID_ENRICHMENT_SQL),
     "id_stream_windows": (streams.id_stream_windows, streams.ID_STREAM_WINDOWS_SQL),
     "window_enrichment": (streams.window_enrichment, streams.WINDOW_ENRICHMENT_SQL),
+    "genre_vocabulary_drift": (reports.genre_vocabulary_drift, reports.GENRE_VOCABULARY_DRIFT_SQL),
     "land_id_records": (streams.land_id_records, streams.LAND_ID_RECORDS_SQL),
     "first_seen_artist_ids": (streams.first_seen_artist_ids, streams.FIRST_SEEN_ARTIST_IDS_SQL),
 }
@@ -75,7 +76,7 @@ def test_matches_reference_sql(spark, sf001, name):
         "view_rows_per_id", "requested_ids_without_facts", "land_id_records",
         "artist_reach", "manifest_enrichment_coverage", "catalog_document_checks",
         "distinct_catalog_documents", "artist_genre_instrument_sets", "graph_vs_landed_facts",
-        "first_seen_artist_ids", "resolve_manifest_entries",
+        "first_seen_artist_ids", "resolve_manifest_entries", "genre_vocabulary_drift",
     ],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):

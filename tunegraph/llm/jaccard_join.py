@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,7 @@ COUNT_GROUPS = 64
 LEAF_ROWS = 256
 LEAF_SHINGLES = 500_000
 # Shingles of one side of a comparison in one task; larger clusters are cut into blocks of about this size.
-BLOCK_SHINGLES = 1_500_000
+BLOCK_SHINGLES = 3_000_000
 
 _SIZE_STEP = 1.5
 
@@ -45,27 +46,44 @@ def _shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield np.unique(shingles(hashes[found.rows[i]:found.rows[i + 1]], words))
 
 
+def _surely_equal(pieces: float, size: float, share: int, least: int) -> float:
+    """How many pieces with ``least`` or more shingles stay equal, on average, in a pair that is only just linked.
+
+    ``size`` is that of the smaller set. Hashes deal its shingles and the
+    differences out at random, so both are Poisson-distributed over the pieces.
+    """
+    apart, common = size * (100 - share) / share / pieces, size * 2 * share / (100 + share) / pieces
+    fewer = sum(math.exp(i * math.log(common) - common - math.lgamma(i + 1)) for i in range(least))
+    return pieces * math.exp(-apart) * max(0.0, 1 - fewer)
+
+
 class _Pieces:
     """How documents are cut into pieces, by size class, for a similarity of ``share`` percent.
 
     Two linked sets of which the smaller has n shingles differ in at most
-    k = n * (100 - share) / share shingles. k + 1 pieces leave one without a
-    difference. As hashes deal differences out at random, large k need fewer:
-    with m pieces about m * exp(-k / m) stay equal, and 21 of these leave a
-    chance of 1e-9 that there is none.
+    k = n * (100 - share) / share shingles, so k + 1 pieces leave one without a
+    difference. Large sets are better cut so that 14 pieces of several shingles
+    stay equal on average, which leaves a chance of one in a million that there
+    is none, for pairs at the very limit. Small pieces are then left out, as
+    they would join texts that share no more than a phrase.
     """
 
     def __init__(self, share: int):
         self.share = share
-        self.bounds = [1]
-        self.pieces = []
+        self.bounds, self.pieces, self.least = [1], [], []
         while self.bounds[-1] < 2**40:
-            self.bounds.append(int(self.bounds[-1] * _SIZE_STEP) + 1)
+            low = self.bounds[-1]
+            self.bounds.append(int(low * _SIZE_STEP) + 1)
             k = (self.bounds[-1] - 1) * (100 - share) // share
-            m = k + 1
-            if k > 60:
-                m = next(m for m in range(k // 8, k + 2) if m * math.exp(-k / m) >= 21) if k < 10**6 else k // 8
-            self.pieces.append(m)
+            pieces, least = k + 1, 0
+            for wanted in range(8, 1, -1):
+                tries = sorted({int(k * 1.1**i / 20) for i in range(42)} - {0})
+                fits = [m for m in tries if min(_surely_equal(m, n, share, wanted) for n in (low, self.bounds[-1])) >= 14]
+                if fits:
+                    pieces, least = fits[0], wanted
+                    break
+            self.pieces.append(pieces)
+            self.least.append(least)
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         """A hash of each piece of a set, in its size class and, near the lower end, the class below."""
@@ -79,17 +97,22 @@ class _Pieces:
         for c in ([size, size - 1] if size and n * self.share < self.bounds[size] * 100 else [size]):
             m = self.pieces[c]
             cuts = np.searchsorted(((hashes >> np.uint64(32)) * np.uint64(m)) >> np.uint64(32), np.arange(m + 1, dtype=np.uint64))
-            filled = cuts[1:] > cuts[:-1]
-            if m <= 60 and m - filled.sum() >= m - (self.bounds[c + 1] - 1) * (100 - self.share) // self.share:
+            filled = np.diff(cuts) >= max(1, self.least[c])
+            if not self.least[c] and m - filled.sum() >= m - (self.bounds[c + 1] - 1) * (100 - self.share) // self.share:
                 filled[:] = True  # the only equal piece may be an empty one
             number = np.arange(m, dtype=np.uint64) + np.uint64(c << 48)
             out.append(mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(number))[filled])
         return np.concatenate(out).view(np.int64)
 
 
+@lru_cache
+def _pieces(share: int) -> _Pieces:
+    return _Pieces(share)
+
+
 def _signer(words: int, share: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cut = _Pieces(share)
+        cut = _pieces(share)
         for batch in batches:
             sets, nodes, pieces = [], [], []
             for s in _shingle_sets(batch.column(1), words):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tunegraph.operators import catalog as cat
 from tunegraph.operators import graph as gq
 from tunegraph.operators.records import count_windows, number_records, pending_records
-from tunegraph.operators.relational import chunk_keys, index_rows
+from tunegraph.operators.relational import chunk_keys, index_rows, join_hot_keys
 from tunegraph.schemas import ARTIST_DOC, FACT, TRIPLE
 from tunegraph.streaming.landing import land_facts
 
@@ -72,6 +72,23 @@ def test_windows_and_pending_reassemble_the_partition(spark):
     assert ids == [r[2] for r in rows]
 
 
+def test_hot_keys_are_joined_in_several_tasks(spark):
+    # Made-up rows: one key holds nine tenths of them, one is in neither table's match, one is NULL.
+    large = spark.range(10_000).selectExpr("case when id % 10 > 0 then 'hot' when id % 20 = 0 then 'b' when id = 10 then null else 'none' end as k", "id as n")
+    small = spark.createDataFrame([("hot", 1), ("hot", 2), ("b", 3), ("c", 4), (None, 5)], "k string, v int").repartition(3)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = join_hot_keys(large, small, "k", 500)
+        tasks = got.where("k = 'hot'").select(F.spark_partition_id()).distinct().count()
+        rows = Counter(tuple(r) for r in got.select("k", "n", "v").collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tasks >= 6
+    assert rows == Counter(tuple(r) for r in large.join(small, "k").select("k", "n", "v").collect())
+
+
 def test_view_keeps_snapshots_and_null_versus_empty(spark):
     artists = spark.createDataFrame(
         [

@@ -12,8 +12,10 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 
 from compare import normalize, spark_rows
-from tunegraph.plans import catalog, harvest, records, streams
+from tunegraph.operators import catalog as cat
+from tunegraph.plans import catalog, graph, harvest, records, streams
 from tunegraph.schemas import ARTIST_FIELDS, FACT_COLUMNS
+from tunegraph.sources.tables import read_table
 
 
 def table(data_dir, name):
@@ -46,6 +48,14 @@ def test_request_urls_carry_each_chunk_of_ids(spark, sf001):
         assert values == [f'"{i}"' for i in ids] and urls[chunk]["ids"] == len(ids) <= 60
 
 
+def test_view_from_value_sets_equals_the_view_from_fact_rows(spark, sf001):
+    facts = graph.graph_artist_facts(spark, sf001)
+    want = cat.view_join(facts, read_table(spark, sf001, "artists_raw"))
+    got = graph.graph_artist_view(spark, sf001)
+    assert got.columns == want.columns and got.where("human is not null").count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_window_messages_parse_back_to_window_rows(spark, sf001):
     rows = defaultdict(Counter)
     for r in streams.window_enrichment(spark, sf001).collect():

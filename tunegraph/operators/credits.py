@@ -1,10 +1,9 @@
 """Harvest operators: manifest entries, playlist resolution and artist credits.
 
 A manifest names playlists; each entry resolves to its playlist (again for a
-repeated entry); each playlist expands to its track credits in order.  Entries
-of very popular playlists make the join skewed on ``playlist_id``: the join is
-kept one-to-one (entry to playlist row) and expansion happens after it, so
-adaptive skew splitting can cut the hot key's entries across tasks.
+repeated entry); each playlist expands to its track credits in order.  The
+entries of very popular playlists are spread over several tasks before they
+expand.
 """
 
 from __future__ import annotations
@@ -13,6 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunegraph.functions.text import manifest_tokens, playlist_id_of
+from tunegraph.operators.relational import join_hot_keys
+
+# Entries of one playlist that one task expands, each into as many as a few thousand credits.
+ENTRIES_PER_PART = 1_000
 
 
 def manifest_entries(manifests: DataFrame) -> DataFrame:
@@ -62,6 +65,6 @@ def explode_credits(df: DataFrame, keep: list[str]) -> DataFrame:
 def harvest_credits(manifests: DataFrame, playlists: DataFrame) -> DataFrame:
     """The ordered bag of credits of every manifest entry that names a known playlist."""
     entries = manifest_entries(manifests)
-    joined = entries.join(playlists.select("playlist_id", "items"), "playlist_id")
+    joined = join_hot_keys(entries, playlists.select("playlist_id", "items"), "playlist_id", ENTRIES_PER_PART)
     credits = explode_credits(joined, ["path", "entry_pos", "playlist_id"])
     return credits.select("path", "entry_pos", "playlist_id", "item_pos", "artist_pos", "artist_id")

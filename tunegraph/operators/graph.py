@@ -136,17 +136,16 @@ def subclass_closure(graph: DataFrame, root: str = ARTIST_CLASS, edge: str = SUB
 
 def requirement_flags(graph: DataFrame, closure: DataFrame) -> DataFrame:
     """Per subject with any catalog id: is_human, has_citizenship, has_artist_occupation."""
-    qualifying = closure.select(F.col("class").alias("o"), F.lit(True).alias("_q"))
-    rel = graph.where(F.col("p").isin(INSTANCE_OF, CITIZENSHIP, OCCUPATION, CATALOG_ID)).select("s", "p", "o")
-    flagged = rel.join(qualifying, "o", "left")
     p, o = F.col("p"), F.col("o")
+    plain = graph.where(p.isin(CITIZENSHIP, CATALOG_ID) | ((p == INSTANCE_OF) & (o == HUMAN))).select("s", "p")
+    artists = graph.where(p == OCCUPATION).join(closure.select(F.col("class").alias("o")), "o", "left_semi").select("s", "p")
     return (
-        flagged.groupBy("s")
+        plain.unionByName(artists).groupBy("s")
         .agg(
             F.max(p == CATALOG_ID).alias("_has_id"),
-            F.max((p == INSTANCE_OF) & (o == HUMAN)).alias("is_human"),
+            F.max(p == INSTANCE_OF).alias("is_human"),
             F.max(p == CITIZENSHIP).alias("has_citizenship"),
-            F.max((p == OCCUPATION) & F.col("_q").isNotNull()).alias("has_artist_occupation"),
+            F.max(p == OCCUPATION).alias("has_artist_occupation"),
         )
         .where(F.col("_has_id"))
         .drop("_has_id")
@@ -162,6 +161,18 @@ def qualifying_pairs(graph: DataFrame, closure: DataFrame) -> DataFrame:
     return ids.join(ok.select(F.col("s").alias("human")), "human", "left_semi")
 
 
+def direct_values(graph: DataFrame, humans: DataFrame, attributes: Sequence[str] = tuple(DIRECT_PROPERTIES)) -> DataFrame:
+    """Values stored in the statements themselves (pseudonym, birth, death), in the form of ``attributes_long``."""
+    properties = {a: DIRECT_PROPERTIES[a] for a in attributes}
+    name_of_p = F.create_map(*[x for a, p in properties.items() for x in (F.lit(p), F.lit(a))])
+    return (
+        graph.where(F.col("p").isin(list(properties.values())))
+        .select(F.col("s").alias("human"), "p", F.col("o").alias("value"))
+        .join(humans, "human", "left_semi")
+        .select("human", name_of_p[F.col("p")].alias("attribute"), "value")
+    )
+
+
 def attributes_long(graph: DataFrame, humans: DataFrame) -> DataFrame:
     """Optional values of ``humans`` as distinct ``(human, attribute, value)`` rows.
 
@@ -183,14 +194,7 @@ def attributes_long(graph: DataFrame, humans: DataFrame) -> DataFrame:
         .select("human", name_of_p[F.col("p")].alias("attribute"), F.col("label").alias("value"))
         .distinct()
     )
-    direct_of_p = F.create_map(*[x for a, p in DIRECT_PROPERTIES.items() for x in (F.lit(p), F.lit(a))])
-    direct = (
-        graph.where(F.col("p").isin(list(DIRECT_PROPERTIES.values())))
-        .select(F.col("s").alias("human"), "p", F.col("o").alias("value"))
-        .join(humans, "human", "left_semi")
-        .select("human", direct_of_p[F.col("p")].alias("attribute"), "value")
-    )
-    return known.unionByName(linked).unionByName(direct)
+    return known.unionByName(linked).unionByName(direct_values(graph, humans))
 
 
 def attribute_sets(long: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
@@ -202,17 +206,9 @@ def attribute_sets(long: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> D
     return long.groupBy("human").agg(*aggs)
 
 
-def explode_sets(df: DataFrame, attributes: Sequence[str], spread_after: int | None = None) -> DataFrame:
-    """One row per combination of one value per array column; an empty or NULL array gives NULL.
-
-    With ``spread_after`` the partial rows are re-spread by a hash of the key
-    and the values exploded so far before the remaining arrays are exploded,
-    so one person with many values does not produce their whole product in a
-    single task.
-    """
-    for i, a in enumerate(attributes):
-        if spread_after and i == spread_after:
-            df = df.repartition("human", *attributes[:i])
+def explode_sets(df: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """One row per combination of one value per array column; an empty or NULL array gives NULL."""
+    for a in attributes:
         df = df.withColumn(a, F.explode_outer(a))
     return df
 
@@ -220,27 +216,29 @@ def explode_sets(df: DataFrame, attributes: Sequence[str], spread_after: int | N
 def fact_rows(pairs: DataFrame, sets: DataFrame, as_of_year: int) -> DataFrame:
     """Answer rows of the graph query for qualifying ``pairs`` given per-human value ``sets``."""
     joined = pairs.join(sets, "human", "left")
-    rows = explode_sets(joined, ATTRIBUTES, spread_after=2)
+    rows = explode_sets(joined, ATTRIBUTES)
     return rows.withColumn("age", age_in_years("birth", "death", as_of_year)).select(*FACT_COLUMNS)
 
 
-def graph_facts(graph: DataFrame, as_of_year: int, ids: DataFrame | None = None, closure: DataFrame | None = None) -> DataFrame:
-    """The graph query's answer, for every catalog id or only for ``ids`` (column ``id``).
-
-    Restricting to ``ids`` happens right after the required patterns, before
-    any optional value is gathered.  Needs a checkpoint directory.
-    """
-    closure = closure if closure is not None else subclass_closure(graph)
-    pairs = qualifying_pairs(graph, closure)
+def pairs_and_sets(graph: DataFrame, ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The qualifying ``(human, id)`` pairs, all or only those of ``ids``, and each human's value sets."""
+    pairs = qualifying_pairs(graph, subclass_closure(graph))
     if ids is not None:
         pairs = pairs.join(ids.select("id"), "id", "left_semi")
     # The pairs feed both the value gathering and the final rows; checkpointing
     # them (one row per qualifying person and id) keeps either use from
     # recomputing the required patterns or the id restriction.
     pairs = pairs.checkpoint(eager=True)
-    humans = pairs.select("human").distinct()
-    sets = attribute_sets(attributes_long(graph, humans))
-    return fact_rows(pairs, sets, as_of_year)
+    return pairs, attribute_sets(attributes_long(graph, pairs.select("human").distinct()))
+
+
+def graph_facts(graph: DataFrame, as_of_year: int, ids: DataFrame | None = None) -> DataFrame:
+    """The graph query's answer, for every catalog id or only for ``ids`` (column ``id``).
+
+    Restricting to ``ids`` happens right after the required patterns, before
+    any optional value is gathered.  Needs a checkpoint directory.
+    """
+    return fact_rows(*pairs_and_sets(graph, ids), as_of_year)
 
 
 def fact_row_counts(pairs: DataFrame, sets: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Operators over topic records (``topic, partition, offset, timestamp, key, value``).
 
 A record is identified by ``(partition, offset)``; a redelivered record is an
-exact copy, so dedup keeps any one copy.  Ordering within a topic partition is
+exact copy, so equal rows are removed by hash, without a sort.  Ordering within a topic partition is
 by offset, and positions are computed with the blocked numbering of
 ``relational.index_rows`` so no topic partition is sorted on a single task.
 """
@@ -18,10 +18,9 @@ from tunegraph.operators.relational import index_rows
 OFFSET_BLOCK = 1 << 18
 
 
-def distinct_records(df: DataFrame, with_topic: bool = False) -> DataFrame:
-    """One row per record; copies of a redelivered record collapse."""
-    keys = ["topic", "partition", "offset"] if with_topic else ["partition", "offset"]
-    return df.dropDuplicates(keys)
+def distinct_records(df: DataFrame) -> DataFrame:
+    """One row per record; the exact copies of a redelivered record collapse."""
+    return df.distinct()
 
 
 def with_message_ids(df: DataFrame, out: str = "id") -> DataFrame:
@@ -35,8 +34,16 @@ def id_records(messages: DataFrame) -> DataFrame:
     The value is decoded and trimmed once, in its own projection, before the
     quote stripping reads it several times.
     """
-    recs = distinct_records(messages.select("partition", "offset", "timestamp", "value"))
-    trimmed = recs.select("partition", "offset", "timestamp", strip_space(F.col("value").cast("string")).alias("_v"))
+    return _with_ids(distinct_records(messages.select("partition", "offset", "timestamp", "value")))
+
+
+def distinct_ids(messages: DataFrame) -> DataFrame:
+    """The distinct artist ids of the id topic; redelivered records need no removal for that."""
+    return _with_ids(messages).where(F.col("id").isNotNull()).select("id").distinct()
+
+
+def _with_ids(records: DataFrame) -> DataFrame:
+    trimmed = records.select("partition", "offset", "timestamp", strip_space(F.col("value").cast("string")).alias("_v"))
     unquoted = strip_enclosing_quotes("_v")
     return trimmed.select("partition", "offset", "timestamp", F.when(strip_space(unquoted) != "", unquoted).alias("id"))
 

@@ -14,7 +14,7 @@ from tunegraph.config import DEFAULT_AS_OF_YEAR, work_dir
 from tunegraph.functions.dates import age_in_years
 from tunegraph.operators import catalog as cat
 from tunegraph.operators import graph as gq
-from tunegraph.operators.records import id_records
+from tunegraph.operators.records import distinct_ids, id_records
 from tunegraph.operators.relational import sorted_set
 from tunegraph.plans.common import replace_table, run_folder
 from tunegraph.plans.shared_sql import GRAPH_CTES, GRAPH_FACTS_CTES, ID_RECORDS_CTE, VALUE_SET_CTES, age_sql, year_sql
@@ -110,9 +110,9 @@ def load_graph(spark: SparkSession, data_dir: str, properties=None, store: bool
 
 
 def _graph_and_pairs(spark: SparkSession, data_dir: str):
+    """The stored graph and its qualifying pairs, worked out once for all their uses."""
     graph = load_graph(spark, data_dir)
-    closure = gq.subclass_closure(graph)
-    return graph, gq.qualifying_pairs(graph, closure)
+    return graph, gq.qualifying_pairs(graph, gq.subclass_closure(graph)).checkpoint(eager=True)
 
 
 def subclass_closure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def artist_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Qualifying people's ages by year, one row per (birth, death) combination."""
     graph, pairs = _graph_and_pairs(spark, data_dir)
     humans = pairs.select("human").distinct()
-    sets = gq.attribute_sets(gq.attributes_long(graph, humans), ["birth", "death"])
+    sets = gq.attribute_sets(gq.direct_values(graph, humans, ["birth", "death"]), ["birth", "death"])
     rows = gq.explode_sets(humans.join(sets, "human", "left"), ["birth", "death"])
     return rows.select(
         "human", "birth", "death",
@@ -195,8 +195,7 @@ def graph_artist_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requested_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct artist ids requested on the id topic."""
-    recs = id_records(read_table(spark, data_dir, "id_messages"))
-    return recs.where(F.col("id").isNotNull()).select("id").distinct()
+    return distinct_ids(read_table(spark, data_dir, "id_messages"))
 
 
 def requested_artist_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,10 +216,7 @@ def graph_ids_missing_from_catalog(spark: SparkSession, data_dir: str) -> DataFr
 
 def fact_rows_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows per (human, id): the product of their value-set sizes, without building the rows."""
-    graph, pairs = _graph_and_pairs(spark, data_dir)
-    humans = pairs.select("human").distinct()
-    sets = gq.attribute_sets(gq.attributes_long(graph, humans))
-    return gq.fact_row_counts(pairs, sets)
+    return gq.fact_row_counts(*gq.pairs_and_sets(load_graph(spark, data_dir)))
 
 
 def graph_vs_landed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,7 +246,16 @@ def requested_ids_without_facts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def graph_artist_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artist view rebuilt from a fresh graph evaluation instead of landed facts."""
-    facts = gq.graph_facts(load_graph(spark, data_dir), DEFAULT_AS_OF_YEAR)
-    artists = read_table(spark, data_dir, "artists_raw")
-    return replace_table(spark, run_folder(spark, "graph_artist_view", data_dir), cat.view_join(facts, artists))
+    """The artist view rebuilt from a fresh graph evaluation instead of landed facts.
+
+    It is made from each person's value sets, so the product of their values is
+    never built.
+    """
+    pairs, sets = gq.pairs_and_sets(load_graph(spark, data_dir))
+    valued = pairs.join(sets, "human", "left").checkpoint(eager=True)
+    merged = {"wikidata_genres": "genre", "instruments": "instrument"}
+    id_sets = valued.groupBy("id").agg(*[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(out) for out, c in merged.items()])
+    people = gq.explode_sets(valued, ["knownAs", "gender", "birth", "death", "birthplace"])
+    people = people.withColumn("age", age_in_years("birth", "death", DEFAULT_AS_OF_YEAR)).select(*cat.ATTRIBUTE_COLUMNS).distinct()
+    view = cat.view_of(id_sets, people, read_table(spark, data_dir, "artists_raw"))
+    return replace_table(spark, run_folder(spark, "graph_artist_view", data_dir), view)

@@ -16,7 +16,7 @@ from tunegraph.functions.requests import graph_request_url
 from tunegraph.functions.text import join_non_blank, quote_and_join, split_id_line
 from tunegraph.operators import graph as gq
 from tunegraph.operators import records as rec
-from tunegraph.operators.relational import chunk_of, index_rows
+from tunegraph.operators.relational import chunk_of, index_rows, join_hot_keys
 from tunegraph.operators.sketches import approx_distinct_per_group, heavy_hitters
 from tunegraph.plans.common import written
 from tunegraph.plans.graph import load_graph
@@ -28,6 +28,8 @@ WINDOW = 60
 HEAVY_SHARE = 0.01
 # Chunks numbered together when the merged document's bindings are numbered.
 CHUNKS_PER_BLOCK = 4096
+# Chunks or windows with one artist's id that one task joins with the artist's fact rows.
+USES_PER_PART = 20_000
 
 NUMBERED_CTE = ID_RECORDS_CTE + """,
 numbered AS (SELECT *, row_number() OVER (PARTITION BY "partition" ORDER BY "offset") - 1 AS n FROM id_records)
@@ -98,7 +100,7 @@ def _numbered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_streamed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The set of distinct artist ids on the id topic."""
-    return _id_records(spark, data_dir).where(F.col("id").isNotNull()).select("id").distinct()
+    return rec.distinct_ids(read_table(spark, data_dir, "id_messages"))
 
 
 def id_chunks_of_60(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +158,7 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose producer timestamp is earlier than that of a lower offset."""
-    return rec.late_records(rec.distinct_records(_topic_rows(spark, data_dir), with_topic=True))
+    return rec.late_records(rec.distinct_records(_topic_rows(spark, data_dir)))
 
 
 def ordered_id_chunks(spark: SparkSession, data_dir: str, size: int = WINDOW) -> DataFrame:
@@ -170,7 +172,7 @@ def ordered_id_chunks(spark: SparkSession, data_dir: str, size: int = WINDOW) ->
 def chunk_facts(chunks: DataFrame, facts: DataFrame) -> DataFrame:
     """Per chunk, the distinct fact rows of its ids; an id in several chunks repeats its rows."""
     chunk_ids = chunks.select("chunk", "id").distinct()
-    return chunk_ids.join(facts, "id").select("chunk", *FACT_COLUMNS)
+    return join_hot_keys(chunk_ids, facts, "id", USES_PER_PART).select("chunk", *FACT_COLUMNS)
 
 
 def batch_id_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ Each job takes (spark, data_dir) and reads ``documents``, ``labels``,
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,14 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def tokenizer_words(file: str, letters: int = 3) -> list[str]:
+    """The whole lower-case words among a word tokenizer's pieces, as a dictionary of common words."""
+    with open(file, encoding="utf-8") as f:
+        pieces = json.load(f)["model"]["vocab"]
+    words = (piece.removesuffix("</w>") for piece in pieces if piece.endswith("</w>"))
+    return sorted(w for w in words if len(w) >= letters and w.isascii() and w.isalpha())
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 

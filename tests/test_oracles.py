@@ -57,6 +57,8 @@ ORACLES = {
     "id_stream_windows": (streams.id_stream_windows, streams.ID_STREAM_WINDOWS_SQL),
     "window_enrichment": (streams.window_enrichment, streams.WINDOW_ENRICHMENT_SQL),
     "genre_vocabulary_drift": (reports.genre_vocabulary_drift, reports.GENRE_VOCABULARY_DRIFT_SQL),
+    "playlist_demographics": (reports.playlist_demographics, reports.PLAYLIST_DEMOGRAPHICS_SQL),
+    "graph_link_candidates": (reports.graph_link_candidates, reports.GRAPH_LINK_CANDIDATES_SQL),
     "land_id_records": (streams.land_id_records, streams.LAND_ID_RECORDS_SQL),
     "first_seen_artist_ids": (streams.first_seen_artist_ids, streams.FIRST_SEEN_ARTIST_IDS_SQL),
 }
@@ -77,6 +79,7 @@ def test_matches_reference_sql(spark, sf001, name):
         "artist_reach", "manifest_enrichment_coverage", "catalog_document_checks",
         "distinct_catalog_documents", "artist_genre_instrument_sets", "graph_vs_landed_facts",
         "first_seen_artist_ids", "resolve_manifest_entries", "genre_vocabulary_drift",
+        "playlist_demographics", "graph_link_candidates",
     ],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):

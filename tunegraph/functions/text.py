@@ -75,3 +75,8 @@ def split_id_line(line: Column | str) -> Column:
     """
     body = strip_enclosing_quotes(_col(line))
     return F.filter(F.split(body, ", ", -1), lambda t: t != "")
+
+
+def plain_name(c: Column | str) -> Column:
+    """A name in lower case with single inner spaces and none at its ends, for comparison; accents stay."""
+    return F.trim(F.regexp_replace(F.lower(_col(c)), r"(?U)\s+", " "))

@@ -134,8 +134,8 @@ def subclass_closure(graph: DataFrame, root: str = ARTIST_CLASS, edge: str = SUB
             return reached
 
 
-def requirement_flags(graph: DataFrame, closure: DataFrame) -> DataFrame:
-    """Per subject with any catalog id: is_human, has_citizenship, has_artist_occupation."""
+def requirement_flags(graph: DataFrame, closure: DataFrame, with_id: bool = True) -> DataFrame:
+    """Per subject with any catalog id (or with none): is_human, has_citizenship, has_artist_occupation."""
     p, o = F.col("p"), F.col("o")
     plain = graph.where(p.isin(CITIZENSHIP, CATALOG_ID) | ((p == INSTANCE_OF) & (o == HUMAN))).select("s", "p")
     artists = graph.where(p == OCCUPATION).join(closure.select(F.col("class").alias("o")), "o", "left_semi").select("s", "p")
@@ -147,7 +147,7 @@ def requirement_flags(graph: DataFrame, closure: DataFrame) -> DataFrame:
             F.max(p == CITIZENSHIP).alias("has_citizenship"),
             F.max(p == OCCUPATION).alias("has_artist_occupation"),
         )
-        .where(F.col("_has_id"))
+        .where(F.col("_has_id") == with_id)
         .drop("_has_id")
     )
 

@@ -17,7 +17,7 @@ from tunegraph.llm.jaccard_join import similar_documents
 from tunegraph.llm.mixing import in_mixed_order
 from tunegraph.llm.quality import learn_quality, score_quality
 from tunegraph.llm.queries import WORD_TOKENIZER, WORD_TOKENIZER_END, tokenizer_file
-from tunegraph.llm.spark_tools import all_columns, free_name, join_sized, saved
+from tunegraph.llm.spark_tools import all_columns, free_name, join_sized, row_hash, saved
 from tunegraph.llm.token_store import read_documents, write_tokens
 from tunegraph.sources.tables import table_path
 
@@ -30,9 +30,22 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares four fifths of its five-word shingles."""
-    others = saved(similar_documents(docs).where("component_id <> doc_id").select("doc_id"))
-    return join_sized(docs, others, ["doc_id"], "left_anti").select(*all_columns(docs))
+    """Keep one document of each group that shares four fifths of its five-word shingles: that with the smallest id.
+
+    Rows are told apart by their values, as ids may be null or repeated. Of rows
+    that are equal throughout one stays, and a null id counts as the largest.
+    """
+    row = free_name(docs, "row")
+    rows = docs.withColumn(row, row_hash(docs))
+    repeated = saved(rows.groupBy(row).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select(row))
+    if not repeated.isEmpty():
+        rows = join_sized(rows, repeated, [row], "left_anti").unionByName(join_sized(rows, repeated, [row], "left_semi").dropDuplicates([row]))
+    groups = saved(similar_documents(rows, id_col=row).select(row, "component_id"))
+    linked = saved(groups.where(F.col("component_id") != F.col(row)).select("component_id").distinct())
+    members = saved(join_sized(groups, linked, ["component_id"]).join(rows.select(row, "doc_id"), row))
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias("first")).select(f"first.{row}")
+    others = saved(members.select(row).join(first, row, "left_anti"))
+    return join_sized(rows, others, [row], "left_anti").select(*all_columns(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

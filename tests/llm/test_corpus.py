@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_similar
 from tunegraph.config import work_dir
 from tunegraph.llm import embedding_dedup, jaccard_join, lattice_lm
 from tunegraph.llm.decontaminate import find_leaks, without_leaks
@@ -125,6 +126,19 @@ def test_mixed_order_keeps_rows_and_columns(docs, none):
     assert in_mixed_order(none).count() == 0
 
 
+def test_stages_keep_rows_with_null_and_repeated_ids(spark):
+    one, two, three, four, leak = (invented(500 + i, 60) for i in range(5))
+    rows = [(1, one), (1, one), (1, one), (1, two), (None, three), (None, four), (None, two), (7, three), (None, None), (8, None), (None, leak), (9, leak + " end"), (9, four + " " + one)]
+    table = spark.createDataFrame([(i, t, "en", "s", 0, "x", 0) for i, t in rows], DOCUMENT)
+    of = lambda df: Counter((r.doc_id, r.text) for r in df.collect())
+    assert of(in_mixed_order(table)) == Counter(rows)
+    kept = keep_one_of_similar(spark, table, "")
+    assert kept.columns == table.columns
+    assert of(kept) == Counter([(1, one), (1, two), (None, four), (7, three), (None, None), (8, None), (9, leak + " end"), (9, four + " " + one)])
+    items = spark.createDataFrame([(1, leak)], "item_id long, text string")
+    assert of(without_leaks(table, items)) == Counter(r for r in rows if leak not in (r[1] or ""))
+
+
 @pytest.mark.parametrize(("axes", "bits"), [(2, 4), (3, 3)])
 def test_hilbert_neighbours_touch(spark, axes, bits):
     names = [f"x{i}" for i in range(axes)]

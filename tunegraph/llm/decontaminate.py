@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunegraph.llm.spark_tools import join_sized, saved
+from tunegraph.llm.spark_tools import all_columns, free_name, join_sized, row_hash, saved
 
 
 def _words(text: str) -> Column:
@@ -52,7 +52,9 @@ def find_leaks(
     return both.where(F.col("shared") * 100 >= F.col("item_shingles") * share).select(F.col("id").alias(id_col), F.col("item").alias(item_col), "item_shingles", "shared")
 
 
-def without_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents, with all their columns, that hold no test item."""
-    leaked = saved(find_leaks(docs, items, id_col=id_col, **options).select(id_col).distinct())
-    return join_sized(docs, leaked, [id_col], "left_anti")
+def without_leaks(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
+    """The documents, with all their columns, that hold no test item; their ids may be null or repeated."""
+    row = free_name(docs, "row")
+    rows = docs.withColumn(row, row_hash(docs))
+    leaked = saved(find_leaks(rows, items, id_col=row, **options).select(row).distinct())
+    return join_sized(rows, leaked, [row], "left_anti").select(*all_columns(docs))

@@ -10,10 +10,12 @@ worked out and repeated.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunegraph.llm.spark_tools import all_columns, free_name, join_sized, numbered, saved
+from tunegraph.llm.spark_tools import all_columns, join_sized, numbered, row_hash, saved
 
 _ROUND = """
 aggregate(
@@ -54,6 +56,23 @@ def block_schedule(sources: DataFrame, weight: Column, slots: int = 1000) -> Dat
         "block", F.row_number().over(Window.partitionBy("source_no").orderBy("slot")) - 1)
 
 
+def _placed(rows: DataFrame, weight: Column | None, block_rows: int = 32, ties: Sequence[str] = ()) -> DataFrame:
+    """Add ``slot`` and ``position`` in the mixture to rows of ``id``, ``source`` and any other columns."""
+    counts = saved(rows.groupBy("source").agg(F.count(F.lit(1)).alias("rows")))
+    sources = saved(counts.withColumn("source_no", F.row_number().over(Window.orderBy("source")) - 1))
+    weight = F.pow(F.col("rows"), F.lit(0.7)) if weight is None else weight
+    schedule = saved(block_schedule(sources.withColumn("w", weight), F.col("w")))
+
+    named = rows.join(F.broadcast(sources.select(F.col("source").alias("name"), "source_no")), F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    total = counts.agg(F.sum("rows")).first()[0] or 0
+    placed = numbered(named, ["source_no"], "id", total, "n", ties=ties).withColumn("of_source", F.floor(F.col("n") / block_rows))
+    parts = F.broadcast(schedule.select("source_no", "parts").distinct())
+    placed = placed.join(parts, "source_no").withColumns({"round": F.floor(F.col("of_source") / F.col("parts")), "block": (F.col("of_source") % F.col("parts")).cast("int")})
+    earlier = F.expr(f"aggregate(before, 0L, (sum, s) -> sum + least(s.rows, {block_rows}L * (round * s.parts + s.blocks)))")
+    return join_sized(placed, schedule.drop("parts"), ["source_no", "block"]).select(
+        *rows.columns, (F.col("round") * F.col("slots") + F.col("slot")).alias("slot"), (earlier + F.col("n") % block_rows).alias("position"))
+
+
 def mix_sources(docs: DataFrame, weight: Column | None = None, block_rows: int = 32, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
     """Interleave the sources of a corpus block by block in proportion to target weights.
 
@@ -65,28 +84,19 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, block_rows: int =
     (0, 1, 2... through the mixture). Inside a source, documents follow in a
     fixed pseudo-random order. No row is dropped or repeated: the slots of a
     source that has run out are passed over, so the others share its part in
-    proportion. Ids must be unique; a null source is a source of its own. Other
-    columns are not read; an empty table gives an empty result. The number of
-    sources is that of a mixture (hundreds, not millions).
+    proportion. Rows with a null or repeated id each get a place of their own; a
+    null source is a source of its own. Other columns are not read; an empty
+    table gives an empty result. The number of sources is that of a mixture
+    (hundreds, not millions).
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"))
-    counts = saved(rows.groupBy("source").agg(F.count(F.lit(1)).alias("rows")))
-    sources = saved(counts.withColumn("source_no", F.row_number().over(Window.orderBy("source")) - 1))
-    weight = F.pow(F.col("rows"), F.lit(0.7)) if weight is None else weight
-    schedule = saved(block_schedule(sources.withColumn("w", weight), F.col("w")))
-
-    named = rows.join(F.broadcast(sources.select(F.col("source").alias("name"), "source_no")), F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    total = counts.agg(F.sum("rows")).first()[0] or 0
-    placed = numbered(named, ["source_no"], "id", total, "n").withColumn("of_source", F.floor(F.col("n") / block_rows))
-    parts = F.broadcast(schedule.select("source_no", "parts").distinct())
-    placed = placed.join(parts, "source_no").withColumns({"round": F.floor(F.col("of_source") / F.col("parts")), "block": (F.col("of_source") % F.col("parts")).cast("int")})
-    earlier = F.expr(f"aggregate(before, 0L, (sum, s) -> sum + least(s.rows, {block_rows}L * (round * s.parts + s.blocks)))")
-    return join_sized(placed, schedule.drop("parts"), ["source_no", "block"]).select(
-        F.col("id").alias(id_col), F.col("source").alias(source_col), (F.col("round") * F.col("slots") + F.col("slot")).alias("slot"), (earlier + F.col("n") % block_rows).alias("position"))
+    return _placed(rows, weight, block_rows).select(F.col("id").alias(id_col), F.col("source").alias(source_col), "slot", "position")
 
 
 def in_mixed_order(docs: DataFrame, weight: Column | None = None, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
-    """All columns of the documents, laid out so that written files follow the mixture from first to last."""
-    place = free_name(docs, "position")
-    places = saved(mix_sources(docs, weight, id_col=id_col, source_col=source_col).select(id_col, F.col("position").alias(place)))
-    return join_sized(docs, places, [id_col]).repartitionByRange(place).sortWithinPartitions(place).select(*all_columns(docs))
+    """Every row with all its columns, laid out so that written files follow the mixture from first to last.
+
+    Rows are numbered whole, not looked up by id, so null and repeated ids are kept as they are.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), row_hash(docs).alias("hash"), F.struct(*all_columns(docs)).alias("row"))
+    return _placed(rows, weight, ties=["hash"]).repartitionByRange("position").sortWithinPartitions("position").select("row.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,11 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A 64-bit hash of a row's values; maps, which have no fixed order, are left out."""
+    return F.xxhash64(*[c for c, (_, kind) in zip(all_columns(df), df.dtypes, strict=True) if "map<" not in kind])
+
+
 def join_sized(large: DataFrame, small: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join with a table of narrow rows: broadcast when its counted size allows, else shuffled.
 
@@ -41,14 +47,16 @@ def join_sized(large: DataFrame, small: DataFrame, keys: list[str], how: str = "
     return large.join(F.broadcast(small) if small.count() <= BROADCAST_ROWS else small, keys, how)
 
 
-def numbered(df: DataFrame, groups: list[str], unique: str, rows: int, out: str, block_rows: int = 5_000) -> DataFrame:
+def numbered(df: DataFrame, groups: list[str], unique: str, rows: int, out: str, block_rows: int = 5_000, ties: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group 0, 1, 2... in a fixed pseudo-random order of the ``unique`` column.
 
+    Where that column may repeat, ``ties`` are further columns that tell its rows apart.
+
     ``rows`` is the row count of the whole table; it sets how many blocks each
     group is cut into, so that no task numbers more than about ``block_rows``.
     """
     blocks = max(1, math.ceil(rows / block_rows))
-    return index_rows(df, groups, F.pmod(F.xxhash64(F.lit("block"), F.col(unique)), F.lit(blocks)), [unique], out)
+    return index_rows(df, groups, F.pmod(F.xxhash64(F.lit("block"), unique, *ties), F.lit(blocks)), [unique, *ties], out)
 
 
 def crc_fold(column: str, folds: int) -> Column:

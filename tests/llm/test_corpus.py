@@ -90,7 +90,7 @@ def test_near_duplicate_vectors_match_brute_force(spark, block, monkeypatch):
     rows = [(i, v, None if i == 3 else i % 2, "x") for i, v in enumerate(vectors)]
     got = {r.vec_id: r for r in near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int, first string")).collect()}
     assert len(got) == len(rows)
-    found = total = 0
+    total = 0
     for i, v, label, _ in rows:
         ok = lambda x: x is not None and len(x) == 16 and None not in x and np.isfinite(x).all() and any(x)
         links = 0
@@ -100,9 +100,17 @@ def test_near_duplicate_vectors_match_brute_force(spark, block, monkeypatch):
                 if j != i and other == label and ok(u):
                     u = np.float32(u).astype(float)
                     links += u @ v / np.linalg.norm(u) / np.linalg.norm(v) >= 0.93
-        assert got[i].n_links <= links and got[i].kept == (got[i].component_id == i)
-        found, total = found + got[i].n_links, total + links
-    assert total > 100 and found >= 0.9 * total
+        assert got[i].n_links == links and got[i].kept == (got[i].component_id == i)
+        total += links
+    assert total > 100
+
+
+def test_vectors_are_linked_across_a_cell_border(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "spherical_kmeans", lambda vectors, k: np.eye(2))
+    at = lambda degrees: [float(np.cos(np.radians(degrees))), float(np.sin(np.radians(degrees)))]
+    rows = [(1, at(34.5), 0), (2, at(55.5), 0), (3, at(0), 0), (4, at(90), 0)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in got} == {(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 0, 4)}
 
 
 def test_mixture_stays_within_a_block_of_its_targets(spark):

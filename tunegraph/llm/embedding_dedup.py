@@ -35,8 +35,15 @@ def spherical_kmeans(vectors: np.ndarray, k: int, rounds: int = 12, seed: int =
     return centres
 
 
-def _assigner(centres: np.ndarray, margin: float):
-    """Gives each vector its home cell and every cell whose centroid is nearly as close."""
+def _assigner(centres: np.ndarray, threshold: float):
+    """Gives each vector its home cell and every cell that may be home to a vector linked with it.
+
+    Let u be at home in A and v in B, with u.v >= t. Then (v.B - v.A) + (u.A - u.B)
+    = (v - u).(B - A) <= |v - u| |B - A| <= sqrt(2 - 2t) |B - A|, so at least one of
+    the two brackets is at most half of that, and its vector visits the other's home.
+    """
+    apart = np.stack([np.linalg.norm(centres - c, axis=1) for c in centres])
+    reach = apart * math.sqrt(max(0.0, 2 - 2 * threshold)) / 2 + 1e-9  # for rounding
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -48,10 +55,9 @@ def _assigner(centres: np.ndarray, margin: float):
                 rows = [i for i, v in enumerate(lists) if len(v) == size]
                 unit = unit_rows(np.array([lists[i] for i in rows]))
                 near = unit @ centres.T if size == centres.shape[1] else np.ones((len(rows), 1))
-                best = near.max(1)
-                for i, u, cosines, top in zip(rows, unit, near, best, strict=True):
+                for i, u, cosines in zip(rows, unit, near, strict=True):
                     units[i], homes[i] = u.tobytes(), int(np.argmax(cosines))
-                    cells[i] = np.flatnonzero(cosines >= top - margin).tolist()
+                    cells[i] = np.flatnonzero(cosines[homes[i]] - cosines <= reach[homes[i], :len(cosines)]).tolist()
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[1:], pa.array(units, pa.binary()), pa.array(homes), pa.array(cells, pa.list_(pa.int32()))],
                 names=["id", "copies", "label", "size", "unit", "home", "cells"],
@@ -101,7 +107,6 @@ def _linker(threshold: float):
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.93,
-    margin: float = 0.2,
     cell_rows: int = 500,
     sample_rows: int = 20_000,
     id_col: str = "vec_id",
@@ -120,9 +125,9 @@ def near_duplicate_vectors(
     Centroids are fitted on at most ``sample_rows`` vectors (those with the
     lowest hash of their id), about one for each ``cell_rows`` rows and at most
     one for each 20 of the sample. Every vector is compared in its home cell and
-    those whose centroid is at most ``margin`` further in cosine: a wider margin
-    finds more of the pairs that a cell border parts, at more comparisons. Cells
-    are cut into blocks, and equal vectors are compared once.
+    in all others near enough to hold a vector linked with it, so no link is lost
+    at a cell border. Cells are cut into blocks, and equal vectors are compared
+    once.
     """
     ship_package(vectors.sparkSession)
     v = F.col("v")
@@ -144,7 +149,7 @@ def near_duplicate_vectors(
     centres = spherical_kmeans(np.stack(sample), k) if len(sample) else np.ones((1, 1))
 
     placed = saved(distinct.select("v", "id", "copies", F.hash("label").alias("label"), F.size("v").alias("size")).mapInArrow(
-        _assigner(centres, margin), "id long, copies long, label int, size int, unit binary, home int, cells array<int>"))
+        _assigner(centres, threshold), "id long, copies long, label int, size int, unit binary, home int, cells array<int>"))
     cell = ["label", "size", "cell"]
     visits = placed.withColumn("cell", F.explode("cells"))
     blocks = visits.groupBy(*cell).agg(F.ceil(F.count("id") / BLOCK_ROWS).cast("int").alias("blocks"))

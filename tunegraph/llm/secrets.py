@@ -1,8 +1,16 @@
 """Finding secrets in texts: a wide pattern proposes candidates, a random forest removes the false ones.
 
-A candidate is a run of 16 or more letters, digits and the signs ``_ + / -``
-(with the closing ``=`` of base64) that holds a digit. That catches keys and
-tokens of any issuer, and checksums, placeholders and long numbers too. The
+A candidate is one of these:
+
+* a run of 16 or more letters, digits and the signs ``_ + / -`` (with the closing
+  ``=`` of base64) that holds a digit;
+* a key that opens with a known issuer's prefix, with or without a digit;
+* a token of parts joined by dots, two of them of 16 or more characters;
+* any value, however short and of whatever signs, that is assigned to a name
+  such as password, secret, key or token.
+
+That catches secrets of any issuer, and checksums, placeholders, plain words and
+long numbers too. The
 forest tells them apart by the candidate's length and characters, by how much of
 it is made of dictionary words, and by the words beside it and in its path. It
 learns from findings that people have labelled.
@@ -21,7 +29,23 @@ from pyspark.sql import functions as F
 
 from tunegraph.llm.spark_tools import saved
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+={0,2}"
+_RUN = "[A-Za-z0-9_+/-]"
+_DOTTED = rf"(?:{_RUN}{{1,15}}+\.){{0,2}}{_RUN}{{16,}}+(?:\.{_RUN}{{0,15}}+(?=\.)){{0,3}}\.{_RUN}{{16,}}+(?:\.{_RUN}++){{0,3}}"
+_ISSUED = (
+    r"A(?:KIA|SIA|IDA|ROA|GPA|NPA|NVA|PKA|BIA|CCA)[A-Z2-7]{16}(?![A-Za-z0-9_+/-])"
+    rf"|(?:gh[oprsu]_|github_pat_|glpat-|xox[a-z]-|xapp-|[prs]k_(?:live|test)_|sk-|AIza|npm_|hf_|pypi-|dop_v1_|shp[a-z]{{2}}_|ya29\.|hv[brs]\.){_RUN}{{16,}}+={{0,2}}"
+)
+CANDIDATE = rf"(?<!{_RUN})(?:{_DOTTED}|{_ISSUED}|(?=[A-Za-z_+/-]*+[0-9]){_RUN}{{16,}}+={{0,2}})"
+
+_NAME = r"(?i:passw(?:or)?d|passphrase|passcode|pwd|secret|token|key|credential)s?(?:[_-][\w-]{0,24}|[A-Z0-9]\w{0,24})?"
+_EQUALS = r"(?:[:=]|=>|:=|>)[ \t]{0,8}[\"'`]?"
+# Shorter looks back come first, as the long one is slow.
+_ASSIGNED = (
+    rf"(?<=[:=> \t\"'`])(?<={_EQUALS})(?<={_NAME}[\\\"'\])]{{0,3}}[ \t]{{0,8}}{_EQUALS})"
+    r"(?:(?<=\")(?!\")[^\"\\\n]*+(?:\\.[^\"\\\n]*+){0,50}(?=\")|(?<=')(?!')[^'\\\n]*+(?:\\.[^'\\\n]*+){0,50}(?=')"
+    r"|(?![=>])(?:(?!</|&\w{1,40}=|[,;.)\]}]{1,3}(?:\s|$))[^\s\"'`])++)"
+)
+_ANY = f"{_ASSIGNED}|{CANDIDATE}"
 CONTEXT_CHARS = 80
 NEIGHBOUR_WORDS = 4
 
@@ -38,11 +62,11 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     repeated findings. Other columns are not read.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"), F.col(text_col).alias("text"))
-    lines = texts.where(F.col("text").rlike(CANDIDATE)).select("id", "path", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    around = F.split("text", CANDIDATE)
+    lines = texts.where(F.col("text").rlike(_ANY)).select("id", "path", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    around = F.split("text", _ANY)
     found = F.arrays_zip(
-        around.alias("before"), F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("secret"), F.slice(around, F.lit(2), F.size(around)).alias("after"))
-    each = lines.where(F.col("text").rlike(CANDIDATE)).select("id", "path", "line", F.posexplode(found).alias("nth", "found")).where("found.secret is not null")
+        around.alias("before"), F.regexp_extract_all("text", F.lit(_ANY), F.lit(0)).alias("secret"), F.slice(around, F.lit(2), F.size(around)).alias("after"))
+    each = lines.where(F.col("text").rlike(_ANY)).select("id", "path", "line", F.posexplode(found).alias("nth", "found")).where("found.secret is not null")
     return each.select(
         F.col("id").alias(id_col), "path", (F.col("line") + 1).alias("line"), (F.col("nth") + 1).alias("nth"),
         F.right("found.before", F.lit(CONTEXT_CHARS)).alias("before"), "found.secret", F.left("found.after", F.lit(CONTEXT_CHARS)).alias("after"))

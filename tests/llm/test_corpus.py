@@ -196,17 +196,30 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, none):
 
 def test_leaks_match_brute_force(spark, docs, none, texts):
     cut = lambda t, a, b: " ".join(t.split()[a:b])
-    items = [cut(texts[10], 5, 25), cut(texts[-1], 20_000, 20_040).upper(), cut(texts[10], 5, 20) + " other words not in it", invented(7777, 30), "one two", "", None]
+    items = [cut(texts[10], 5, 25), cut(texts[-1], 20_000, 20_040).upper(), cut(texts[10], 5, 20) + " other words not in it", invented(7777, 30), "one two", "Two", "one déjà", "", None, "你好", "好你"]
     table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(items)], "item_id long, text string, doc_id string")
-    runs = lambda t: {tuple(w[k:k + 5]) for w in [re.findall(r"[^\W_]+", (t or "").lower())] for k in range(len(w) - 4)}
-    held = {r.doc_id: runs(r.text) for r in docs.collect()}
-    want = {(d, i, len(runs(t)), len(runs(t) & s)) for d, s in held.items() for i, t in enumerate(items) if runs(t) and 100 * len(runs(t) & s) >= 80 * len(runs(t))}
+    parts = lambda t: re.findall(r"[\u4e00-\u9fff]|[^\W_\u4e00-\u9fff]+", (t or "").lower())
+    runs = lambda w, n: {tuple(w[k:k + n]) for k in range(len(w) - n + 1)} if n else set()
+    held = {r.doc_id: parts(r.text) for r in docs.collect()}
+    want = set()
+    for i, t in enumerate(items):
+        n = min(5, len(parts(t)))
+        sought = runs(parts(t), n)
+        want |= {(d, i, len(sought), len(sought & runs(w, n))) for d, w in held.items() if sought and 100 * len(sought & runs(w, n)) >= 80 * len(sought)}
+    assert {w[1] for w in want} >= {4, 5, 9} and not {6, 10} & {w[1] for w in want}
     assert {tuple(r) for r in find_leaks(docs, table).collect()} == want and len({w[1] for w in want}) >= 2
     clean = without_leaks(docs, table)
     assert {r.doc_id for r in clean.collect()} == set(held) - {w[0] for w in want}
     assert find_leaks(none, table).count() == 0 and without_leaks(docs, none.select(F.col("doc_id").alias("item_id"), "text")).count() == docs.count()
 
 
+def test_leaks_are_found_in_scripts_without_spaces(spark):
+    rows = [(1, "他说今天天气很好我们去公园吧然后回家"), (2, "今天天气不好"), (3, "วันนี้อากาศดีมากเราไปสวนกันเถอะ")]
+    items = spark.createDataFrame([(1, "今天天气很好我们去公园"), (2, "อากาศดีมากเราไป")], "item_id long, text string")
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (3, 2)}
+
+
 def test_quality_is_learned_and_applied_to_every_row(spark, docs, none):
     good = [(i, invented(i, 60)) for i in range(150)]
     bad = [(i, invented(i, 60).upper().replace(" ", "!! ")) for i in range(150, 300)]

@@ -255,6 +255,28 @@ def test_lattice_sums_over_all_segmentations():
     assert used.sum() > 3
 
 
+@pytest.mark.parametrize("stretch", [20_000, 70])
+def test_lattice_scores_long_words_whole(stretch, monkeypatch):
+    monkeypatch.setattr(lattice_lm, "STRETCH_BYTES", stretch)
+    pieces = lattice_lm.Pieces([b" ab", b"c", b" a", b"bc", b"abc", b"ca", "天气".encode(), b"abcabcabc" * 6])
+    chance = dict(zip(pieces.keys.tolist(), pieces.logs, strict=True))
+    longs = [b"abc" * 150, b"ab", ("今天天气很好" * 20).encode(), b"c" * 49]
+
+    def plain(word):
+        text, ahead = b" " + word, [0.0]
+        for end in range(1, len(text) + 1):
+            ahead.append(np.logaddexp.reduce([ahead[i] + chance.get(pieces._key(text[i:end]), -np.inf) for i in range(max(0, end - 60), end)]))
+        return ahead[-1]
+
+    got, used = pieces.marginals(pa.array(longs, pa.binary()), np.ones(4))
+    assert np.allclose(got, [plain(w) for w in longs], rtol=1e-9)
+    assert np.allclose(pieces.marginals(pa.array(longs, pa.binary()))[0], got)
+    lengths = np.zeros(len(used))
+    for p in [b" ab", b"c", b" a", b"bc", b"abc", b"ca", "天气".encode(), b"abcabcabc" * 6, *(bytes([b]) for b in range(256))]:
+        lengths[np.searchsorted(pieces.keys, np.uint64(pieces._key(p)))] = len(p)
+    assert used @ lengths == pytest.approx(sum(len(w) + 1 for w in longs))
+
+
 @pytest.mark.parametrize("frequent", [200_000, 20])
 def test_text_scores_match_plain_counts(spark, docs, none, frequent, monkeypatch):
     monkeypatch.setattr(lattice_lm, "FREQUENT_WORDS", frequent)

@@ -10,6 +10,7 @@ among N tokens of T kinds, plus T / (N + T) times its probability by pieces.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,22 +20,24 @@ from pyspark.sql import functions as F
 
 from tunegraph.config import ship_package
 from tunegraph.llm.spark_tools import saved
-from tunegraph.llm.words import _BYTE_CODES, _STEP, _STEP_BACK, find_words, mix, text_slices, word_bytes
+from tunegraph.llm.words import _BYTE_CODES, _STEP, _STEP_BACK, _powers, find_words, mix, text_slices, word_bytes
 
-# Words longer than this are scored as runs of this many bytes.
-RUN_BYTES = 48
+# Words up to this long are scored side by side, grouped by length; longer ones position by position.
+SHORT_BYTES = 48
+# Positions of long words whose pieces are looked up at a time.
+STRETCH_BYTES = 20_000
 # The most frequent training words, at most this many, are sent to every task; the others are joined.
 FREQUENT_WORDS = 200_000
 
-_FORWARD = np.array([pow(_STEP, i, 2**64) for i in range(RUN_BYTES + 2)], dtype=np.uint64)
-_BACK = np.array([pow(_STEP_BACK, i, 2**64) for i in range(RUN_BYTES + 2)], dtype=np.uint64)
+_FORWARD = np.array([pow(_STEP, i, 2**64) for i in range(SHORT_BYTES + 2)], dtype=np.uint64)
+_BACK = np.array([pow(_STEP_BACK, i, 2**64) for i in range(SHORT_BYTES + 2)], dtype=np.uint64)
 
 
 class Pieces:
     """A vocabulary of byte strings with log probabilities; a space opens the first piece of a word."""
 
     def __init__(self, pieces: list[bytes]):
-        pieces = list(dict.fromkeys([*(p for p in pieces if 0 < len(p) <= RUN_BYTES), *(bytes([b]) for b in range(256))]))
+        pieces = list(dict.fromkeys([*(p for p in pieces if p), *(bytes([b]) for b in range(256))]))
         keys = np.array([self._key(p) for p in pieces], dtype=np.uint64)
         order = np.argsort(keys)
         self.keys, self.longest = keys[order], max(map(len, pieces))
@@ -46,7 +49,7 @@ class Pieces:
     @staticmethod
     def _key(piece: bytes) -> int:
         codes = _BYTE_CODES[np.frombuffer(piece, np.uint8)]
-        return int(mix(np.array([(codes * _FORWARD[:len(codes)]).sum(dtype=np.uint64) + np.uint64(len(codes))]))[0])
+        return int(mix(np.array([(codes * _powers(_STEP, len(codes))).sum(dtype=np.uint64) + np.uint64(len(codes))]))[0])
 
     def fitted(self, counts: np.ndarray) -> None:
         """Set the probabilities from expected counts; half a count for each piece keeps all of them possible."""
@@ -57,23 +60,73 @@ class Pieces:
         offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
         data = np.frombuffer(words.buffers()[2], np.uint8) if words.buffers()[2] is not None else np.zeros(0, np.uint8)
         sizes = np.diff(offsets)
-        runs = np.maximum(1, -(-sizes // RUN_BYTES))
-        owner = np.repeat(np.arange(len(words)), runs)
-        number = np.arange(len(owner)) - np.repeat(np.cumsum(runs) - runs, runs)
-        starts = offsets[:-1][owner] + number * RUN_BYTES
-        lengths = np.minimum(sizes[owner] - number * RUN_BYTES, RUN_BYTES)
         total, used = np.zeros(len(words)), np.zeros(len(self.logs))
-        for size in np.unique(lengths):
-            same = np.flatnonzero(lengths == size)
+        for size in np.unique(sizes[sizes <= SHORT_BYTES]):
+            same = np.flatnonzero(sizes == size)
             for part in np.array_split(same, max(1, len(same) // 20_000)):
                 text = np.full((size + 1, len(part)), 0x20, dtype=np.uint8)
-                text[1:] = data[starts[part] + np.arange(size)[:, None]]
-                logs, expected = self._lattice(text, None if weights is None else weights[owner[part]])
-                np.add.at(total, owner[part], logs)
+                text[1:] = data[offsets[part] + np.arange(size)[:, None]]
+                total[part], expected = self._lattice(text, None if weights is None else weights[part])
                 if expected is not None:
                     used += expected
+        long = np.flatnonzero(sizes > SHORT_BYTES)
+        for part in np.split(long, np.flatnonzero(np.diff(np.cumsum(sizes[long]) // 1_000_000)) + 1) if len(long) else []:
+            text = np.concatenate([x for i in part for x in (np.array([0x20], np.uint8), data[offsets[i]:offsets[i + 1]])])
+            total[part], expected = self._chain(text, np.cumsum([0, *(sizes[part] + 1)]), None if weights is None else weights[part])
+            if expected is not None:
+                used += expected
         return total, used
 
+    def _arcs(self, text: np.ndarray, word: np.ndarray, first: int, last: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and number of each piece that ends after ``first`` and up to ``last``, inside one word, by end."""
+        low = max(0, first + 1 - self.longest)
+        size = last - low
+        sums = np.zeros(size + 1, dtype=np.uint64)
+        np.cumsum(_BYTE_CODES[text[low:last]] * _powers(_STEP, size), out=sums[1:])
+        back, found = _powers(_STEP_BACK, size), []
+        for length in range(1, min(self.longest, size) + 1):
+            start = np.arange(max(0, first + 1 - low - length), size - length + 1)
+            start = start[word[low + start] == word[low + start + length - 1]]
+            key = mix((sums[start + length] - sums[start]) * back[start] + np.uint64(length))
+            at = np.flatnonzero(self.seen[key >> np.uint64(42)])
+            place = np.minimum(np.searchsorted(self.keys, key[at]), len(self.keys) - 1)
+            good = self.keys[place] == key[at]
+            found.append((low + start[at[good]], low + start[at[good]] + length, place[good]))
+        start, end, place = map(np.concatenate, zip(*found, strict=True))
+        order = np.argsort(end, kind="stable")
+        return start[order], end[order], place[order]
+
+    def _chain(self, text: np.ndarray, bounds: np.ndarray, weights: np.ndarray | None) -> tuple[np.ndarray, np.ndarray | None]:
+        """Score words of any length that stand end to end in ``text``.
+
+        No piece crosses a bound, so the sum up to a bound is the product of the words before it.
+        """
+        size = len(text)
+        word = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        ahead = np.zeros(size + 1)
+        stretches = [(first, min(size, first + STRETCH_BYTES), max(0, first + 1 - self.longest)) for first in range(0, size, STRETCH_BYTES)]
+        for first, last, low in stretches:
+            start, end, place = self._arcs(text, word, first, last)
+            recent, starts, logs, at = ahead[low:first + 1].tolist(), (start - low).tolist(), self.logs[place].tolist(), 0
+            for stop in np.searchsorted(end, np.arange(first + 1, last + 1), side="right").tolist():
+                terms = [recent[i] + x for i, x in zip(starts[at:stop], logs[at:stop], strict=True)]
+                most, at = max(terms), stop
+                recent.append(most + math.log(sum([math.exp(t - most) for t in terms])))
+            ahead[first + 1:last + 1] = recent[first + 1 - low:]
+        if weights is None:
+            return np.diff(ahead[bounds]), None
+        back, used = np.full(size + 1, -np.inf), np.zeros(len(self.logs))
+        back[size] = 0
+        for first, last, low in reversed(stretches):
+            start, end, place = self._arcs(text, word, first, last)
+            later = back[low:last + 1].tolist()
+            for i, j, x in zip((start - low).tolist()[::-1], (end - low).tolist()[::-1], self.logs[place].tolist()[::-1], strict=True):
+                less, more = sorted((later[i], later[j] + x))
+                later[i] = more + math.log1p(math.exp(less - more)) if more > -math.inf else more
+            back[low:last + 1] = later
+            used += np.bincount(place, np.exp(ahead[start] + self.logs[place] + back[end] - ahead[size]) * weights[word[start]], len(used))
+        return np.diff(ahead[bounds]), used
+
     def _lattice(self, text: np.ndarray, weights: np.ndarray | None) -> tuple[np.ndarray, np.ndarray | None]:
         size, n = text.shape
         sums = np.zeros((size + 1, n), dtype=np.uint64)

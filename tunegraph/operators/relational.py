@@ -18,6 +18,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunegraph.config import checkpoint_root
+
 
 def dedup_rows(df: DataFrame) -> DataFrame:
     """Remove exact duplicate rows; structs and arrays compare in full and in order."""
@@ -94,6 +96,34 @@ def index_rows(
     )
 
 
+def in_ranges(df: DataFrame, order: Sequence[str], part: str = "part") -> DataFrame:
+    """Deal rows out in ranges of the ``order`` columns and add ``part``, which ascends with them.
+
+    The ranges come from a sample, so they are about equal whatever the values
+    are. The result is checkpointed, as a second run could cut them elsewhere;
+    pass an input that is cheap to compute, because sampling reads it once more.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.repartitionByRange(*order).withColumn(part, F.spark_partition_id()).checkpoint(eager=True)
+
+
+def number_in_order(df: DataFrame, groups: Sequence[str], order: Sequence[str], out: str = "n", part: str = "part") -> DataFrame:
+    """Add ``out``: the 0-based position of each row within its group in ascending ``order``.
+
+    Rows are dealt out in ranges, so a group of any size is numbered by many
+    tasks. Only a range's first group can begin in an earlier one, so the starts
+    that are passed on are at most one row per range. Group columns mustn't be
+    null. ``part`` stays in the result.
+    """
+    ranged = in_ranges(df, [*groups, *order], part)
+    counts = ranged.groupBy(*groups, part).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(*groups).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*groups, part, F.sum("_rows").over(before).alias("_start")).where("_start > 0")
+    inside = F.row_number().over(Window.partitionBy(part, *groups).orderBy(*order))
+    numbered = ranged.withColumn("_row", inside).join(F.broadcast(starts), [*groups, part], "left")
+    return numbered.select(*ranged.columns, (F.coalesce("_start", F.lit(0)) + F.col("_row") - 1).cast("long").alias(out))
+
+
 def join_hot_keys(large: DataFrame, small: DataFrame, key: str, rows_per_part: int) -> DataFrame:
     """Inner join on ``key`` that spreads the rows of frequent keys over several tasks.
 

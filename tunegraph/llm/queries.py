@@ -23,6 +23,7 @@ from tunegraph.llm.quality import learn_quality, score_quality
 from tunegraph.llm.sharding import hilbert_shards
 from tunegraph.llm.spark_tools import crc_fold
 from tunegraph.llm.token_store import read_documents, write_tokens
+from tunegraph.llm.top_matches import top_matches
 from tunegraph.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -90,6 +91,11 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
 
 
+def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others of highest inner product."""
+    return top_matches(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, learning from four of five folds."""
     docs = _table(spark, data_dir, "documents")

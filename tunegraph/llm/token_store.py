@@ -91,6 +91,17 @@ def _ends_before_marks(text: np.ndarray) -> np.ndarray:
     return marks[_LETTERS[last] | ((lead == 0xC3) & (last >= 0x80) & (last != 0x97) & (last != 0xB7))]
 
 
+def _lowered(text: np.ndarray) -> np.ndarray:
+    """A-Z in lower case, so that fewer words have to be encoded.
+
+    A capital before a character beyond ASCII stays: a combining mark may follow,
+    and the tokenizer joins it with the letter before it changes the case.
+    """
+    capital = (text >= ord("A")) & (text <= ord("Z"))
+    capital[:-1] &= text[1:] < 0x80
+    return text + capital.astype(np.uint8) * np.uint8(32)
+
+
 class _WordEncoder:
     """Token ids of texts, word by word, with the ids of words met before kept."""
 
@@ -114,7 +125,7 @@ class _WordEncoder:
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         for first, last, text, offsets in text_slices(column):
             plain = b"<|" not in text.tobytes()  # else a special token may be there: it keeps its case and marks
-            found = find_words(text, offsets, lower=plain, cuts=_ends_before_marks(text) if plain else None)
+            found = find_words(_lowered(text) if plain else text, offsets, lower=False, cuts=_ends_before_marks(text) if plain else None)
             keys, one, place = np.unique(found.hashes(), return_index=True, return_inverse=True)
             if len(self.known) > KNOWN_WORDS:
                 self.forget()
@@ -140,7 +151,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, o
 
     ``tokenizer_file`` is a tokenizers JSON file, read on the driver, whose
     tokenizer drops white space (words are then encoded apart, each once). Texts
-    follow in the order of ``order_by``, by default the integer id. A null or
+    follow in the order of ``order_by``, by default the integer id; texts with
+    equal ones each have a place of their own, in no fixed order. A null or
     empty text has the end alone; an empty table gives files without segments.
     """
     ship_package(docs.sparkSession)

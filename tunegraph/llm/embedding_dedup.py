@@ -148,8 +148,8 @@ def near_duplicate_vectors(
     k = max(1, min(math.ceil(same.count() / cell_rows), len(sample) // 20))
     centres = spherical_kmeans(np.stack(sample), k) if len(sample) else np.ones((1, 1))
 
-    placed = saved(distinct.select("v", "id", "copies", F.hash("label").alias("label"), F.size("v").alias("size")).mapInArrow(
-        _assigner(centres, threshold), "id long, copies long, label int, size int, unit binary, home int, cells array<int>"))
+    placed = saved(distinct.select("v", "id", "copies", F.col("label").cast("string").alias("label"), F.size("v").alias("size")).mapInArrow(
+        _assigner(centres, threshold), "id long, copies long, label string, size int, unit binary, home int, cells array<int>"))
     cell = ["label", "size", "cell"]
     visits = placed.withColumn("cell", F.explode("cells"))
     blocks = visits.groupBy(*cell).agg(F.ceil(F.count("id") / BLOCK_ROWS).cast("int").alias("blocks"))

@@ -3,9 +3,9 @@
 A word's probability under the pieces is the sum, over every segmentation, of
 the product of its pieces' probabilities, computed by a forward recursion in log
 space. Piece probabilities start from the vocabulary's own order and are fitted
-to the counts of all training words by expectation maximisation. Training words
-are known as wholes too: a token's probability is c / (N + T) for its count c
-among N tokens of T kinds, plus T / (N + T) times its probability by pieces.
+to the counts of all training words by expectation maximisation. A text goes on
+with another word or ends, with the share that ends have among training tokens,
+so its probability is the product of these choices and of its words' sums.
 """
 
 from __future__ import annotations
@@ -221,16 +221,17 @@ def score_texts(docs: DataFrame, training: DataFrame, vocabulary: list[bytes], r
     fits = by_count["c"][by_count["count"].cumsum() <= FREQUENT_WORDS]
     least = int(fits.min()) if len(fits) else 2**62
     frequent = words.where(F.col("c") >= least).select("key", "word", "c").toPandas().sort_values("key")
-    whole = tokens + kinds or 1
+    ending = (ends + 0.5) / (tokens + 1)
+    go_on = math.log1p(-ending)
     by_pieces = pieces.marginals(pa.array(frequent["word"], pa.binary()))[0]
-    known = frequent["key"].to_numpy(np.int64), frequent["c"].to_numpy(np.float64), np.exp(by_pieces)
+    known = frequent["key"].to_numpy(np.int64), frequent["c"].to_numpy(np.float64), (by_pieces + go_on) / math.log(10)
     base_of = tokens + 0.5 * (kinds + 1)
     shared = spark.sparkContext.broadcast((pieces, known))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per text for its end and frequent words, and a row per text and other word."""
-        pieces, (keys, counts, chances) = shared.value
-        logs = np.log10(counts / whole + kinds / whole * chances), np.log10((counts + 0.5) / base_of)
+        pieces, (keys, counts, by_lattice) = shared.value
+        logs = by_lattice, np.log10((counts + 0.5) / base_of)
         for batch in batches:
             ids, rare = batch.column(0).to_numpy(), []
             for first, last, text, offsets in text_slices(batch.column(1)):
@@ -253,20 +254,18 @@ def score_texts(docs: DataFrame, training: DataFrame, vocabulary: list[bytes], r
             keys_here, one = np.unique(np.concatenate([r[1] for r in rare]), return_index=True)
             by_pieces = pieces.marginals(pa.concat_arrays([r[4] for r in rare]).take(pa.array(one)))[0]
             for own, kinds_here, place, n_pair, _ in rare:
-                logs_here = by_pieces[np.searchsorted(keys_here, kinds_here)]
+                logs_here = (by_pieces[np.searchsorted(keys_here, kinds_here)] + go_on) / math.log(10)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(own), pa.array(kinds_here[place]), pa.array(n_pair.astype(np.int64)), pa.array(logs_here[place]), pa.array(np.zeros(len(own)))], names=["id", "key", "n", "x", "y"])
 
     rows = saved(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(score, "id long, key long, n long, x double, y double"))
     frequent_part = rows.where("key is null").selectExpr("id", "n", "n as known", "x as score", "y as base")
     c = F.coalesce("c", F.lit(0))
-    # Logs are added apart from the count, so that a long word's tiny probability isn't rounded to zero.
-    by_pieces = F.col("x") / F.log(F.lit(10.0)) + F.log10(F.lit(max(kinds, 1) / whole))
     rare_part = rows.where("key is not null").join(words.where(F.col("c") < least).select("key", "c"), "key", "left").select(
         "id", "n", F.when(c > 0, F.col("n")).otherwise(0).alias("known"),
-        (F.col("n") * F.when(c > 0, F.log10(c / whole + F.pow(F.lit(10.0), by_pieces))).otherwise(by_pieces)).alias("score"),
+        (F.col("n") * F.col("x")).alias("score"),
         (F.col("n") * F.log10((c + 0.5) / base_of)).alias("base"))
-    end_score, end_base = float(np.log10(max(ends, 0.5) / whole)), float(np.log10((ends + 0.5) / base_of))
+    end_score, end_base = math.log10(ending), float(np.log10((ends + 0.5) / base_of))
     return frequent_part.union(rare_part).groupBy("id").agg(*[F.sum(x).alias(x) for x in ("n", "known", "score", "base")]).select(
         F.col("id").alias(id_col), (F.col("n") + 1).alias("n_tokens"), (F.col("known") + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + end_base).alias("base_score"), (F.col("score") + end_score).alias("score"))

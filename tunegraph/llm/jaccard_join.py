@@ -98,10 +98,12 @@ class _Pieces:
             m = self.pieces[c]
             cuts = np.searchsorted(((hashes >> np.uint64(32)) * np.uint64(m)) >> np.uint64(32), np.arange(m + 1, dtype=np.uint64))
             filled = np.diff(cuts) >= max(1, self.least[c])
-            if not self.least[c] and m - filled.sum() >= m - (self.bounds[c + 1] - 1) * (100 - self.share) // self.share:
-                filled[:] = True  # the only equal piece may be an empty one
             number = np.arange(m, dtype=np.uint64) + np.uint64(c << 48)
             out.append(mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(number))[filled])
+            if not self.least[c] and not filled.all():
+                # The only equal pieces may be empty in both sets. Then the sets are found by single shingles:
+                # linked sets share one of their n - ceil(share * n) + 1 lowest.
+                out.append(mix(hashes[:n + (-n * self.share) // 100 + 1] + mix(np.array([c << 56], dtype=np.uint64))))
         return np.concatenate(out).view(np.int64)
 
 
@@ -243,8 +245,9 @@ def similar_documents(docs: DataFrame, words: int = 5, share: int = 80, id_col:
     firsts = saved(signed.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("size")))
 
     pieces = signed.where("size(pieces) > 0").join(firsts.select("id"), "id", "left_semi").select("node", F.explode("pieces").alias("piece"))
-    shared = pieces.selectExpr("node", "first(node) over (partition by piece order by node) as hub")
-    clusters = connected_components(shared.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    hubs = pieces.groupBy("piece").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").select("piece", "hub")
+    shared = pieces.join(hubs, "piece").where("node <> hub")
+    clusters = connected_components(shared.select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
     members = firsts.join(clusters.withColumnRenamed("component", "cluster"), "node")
     blocks = members.groupBy("cluster").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))

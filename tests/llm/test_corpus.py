@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -113,6 +114,20 @@ def test_vectors_are_linked_across_a_cell_border(spark, monkeypatch):
     assert {(r.vec_id, r.n_links, r.component_id) for r in got} == {(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 0, 4)}
 
 
+def test_vectors_with_text_labels_are_compared_by_label(spark):
+    rows = [(i, [1.0, 0.0], label) for i, label in enumerate(["topic-23588", "topic-173767", "topic-23588", None])]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()
+    assert {(r.vec_id, r.component_id) for r in got} == {(0, 0), (1, 1), (2, 0), (3, 3)}
+
+
+def test_short_unrelated_texts_meet_in_no_cluster(spark, monkeypatch):
+    texts = [(i, " ".join(f"w{i}x{k}" for k in range(69))) for i in range(600)]
+    met = []
+    monkeypatch.setattr(jaccard_join, "connected_components", lambda edges, find=jaccard_join.connected_components: (met.append(edges.count()), find(edges))[1])
+    got = similar_documents(spark.createDataFrame([*texts, (600, texts[0][1] + " end")], "doc_id long, text string")).collect()
+    assert met[0] <= 60 and {r.doc_id for r in got if r.component_id != r.doc_id} == {600}
+
+
 def test_mixture_stays_within_a_block_of_its_targets(spark):
     sizes = {"a": 1500, "b": 700, "c": 300, None: 120}
     weights = {"a": 0.2, "b": 0.5, "c": 0.2, None: 0.1}
@@ -143,6 +158,8 @@ def test_stages_keep_rows_with_null_and_repeated_ids(spark):
     kept = keep_one_of_similar(spark, table, "")
     assert kept.columns == table.columns
     assert of(kept) == Counter([(1, one), (1, two), (None, four), (7, three), (None, None), (8, None), (9, leak + " end"), (9, four + " " + one)])
+    apart = spark.createDataFrame([(5, None, "x", None), (5, None, None, "x")], "doc_id long, text string, lang string, source string")
+    assert keep_one_of_similar(spark, apart, "").count() == 2
     items = spark.createDataFrame([(1, leak)], "item_id long, text string")
     assert of(without_leaks(table, items)) == Counter(r for r in rows if leak not in (r[1] or ""))
 
@@ -176,7 +193,9 @@ def test_levels_round_trip_and_give_single_ids():
 def test_token_files_hold_what_the_tokenizer_gives(spark, docs, none):
     from tokenizers import Tokenizer
 
-    odd = ["don't stop, it's 3.5% off!!", "<|ENDOFTEXT|> and <|endoftext|>, x", "café—naïve… «été» ÉTÉ!", "'S 'Re ª,º! ÷, ×. é'"]
+    rng = random.Random(4)
+    marked = [" ".join("".join(rng.choice("JHTWYaeoEAs\u030c\u0331\u0308\u030a\u0323\u0301ßÉ") for _ in range(6)) for _ in range(30)) for _ in range(40)]
+    odd = ["J\u030c H\u0331 T\u0308 W\u030a Y\u030a", *marked, "don't stop, it's 3.5% off!!", "<|ENDOFTEXT|> and <|endoftext|>, x", "café—naïve… «été» ÉTÉ!", "'S 'Re ª,º! ÷, ×. é'"]
     both = docs.select("doc_id", "text").union(spark.createDataFrame([(10**6 + i, t) for i, t in enumerate(odd)], "doc_id long, text string"))
     file, path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), work_dir(spark, "tokens")
     write_tokens(both, file, path, 1)
@@ -278,8 +297,10 @@ def test_lattice_scores_long_words_whole(stretch, monkeypatch):
 
 
 @pytest.mark.parametrize("frequent", [200_000, 20])
-def test_text_scores_match_plain_counts(spark, docs, none, frequent, monkeypatch):
+def test_text_scores_match_plain_counts_and_segmentations(spark, docs, none, frequent, monkeypatch):
     monkeypatch.setattr(lattice_lm, "FREQUENT_WORDS", frequent)
+    fitted = []
+    monkeypatch.setattr(lattice_lm.Pieces, "fitted", lambda self, counts, fit=lattice_lm.Pieces.fitted: (fit(self, counts), fitted.append(self)))
     training = docs.where("doc_id % 5 <> 1")
     counts = Counter()
     for r in training.collect():
@@ -288,6 +309,18 @@ def test_text_scores_match_plain_counts(spark, docs, none, frequent, monkeypatch
     rows = {r.doc_id: [*words(r.text), None] for r in docs.collect()}
     got = lattice_lm.score_texts(docs, training, [b" a", b"lo"]).collect()
     assert len(got) == len(rows)
+    chance = dict(zip(fitted[-1].keys.tolist(), np.exp(fitted[-1].logs), strict=True))
+
+    @lru_cache(None)
+    def cut(text):
+        """Plain sum over all ways to cut a word into pieces of at most two bytes."""
+        return sum(chance.get(fitted[-1]._key(text[:i]), 0) * cut(text[i:]) for i in range(1, min(2, len(text)) + 1)) if text else 1
+
+    ending = (counts[None] + 0.5) / (total + 1)
+    for r in got:
+        if all(w is None or len(w) < 30 for w in rows[r.doc_id]):
+            want = sum(np.log10((1 - ending) * cut(b" " + w.encode())) if w else np.log10(ending) for w in rows[r.doc_id])
+            assert r.score == pytest.approx(want)
     for r in got:
         tokens = rows[r.doc_id]
         base = sum(np.log10((counts[w] + 0.5) / (total + 0.5 * (kinds + 1))) for w in tokens)

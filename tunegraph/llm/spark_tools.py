@@ -34,9 +34,16 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def row_hash(df: DataFrame) -> Column:
-    """A 64-bit hash of a row's values; maps, which have no fixed order, are left out."""
-    return F.xxhash64(*[c for c, (_, kind) in zip(all_columns(df), df.dtypes, strict=True) if "map<" not in kind])
+def row_hash(df: DataFrame, salt: int = 0) -> Column:
+    """A 64-bit hash of a row's values and of which of them are null; another ``salt`` gives an independent one."""
+    parts = [F.lit(salt)]
+    for c, (_, kind) in zip(all_columns(df), df.dtypes, strict=True):
+        if kind.startswith("map<"):  # entries have no fixed order
+            c = F.when(c.isNotNull(), F.array_sort(F.transform(F.map_entries(c), lambda e: F.to_json(e, {"ignoreNullFields": "false"}))))
+        elif "<" in kind:
+            c = F.to_json(c, {"ignoreNullFields": "false"})
+        parts += [c, c.isNull()]
+    return F.xxhash64(*parts)
 
 
 def join_sized(large: DataFrame, small: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

@@ -39,7 +39,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     rows = docs.withColumn(row, row_hash(docs))
     repeated = saved(rows.groupBy(row).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select(row))
     if not repeated.isEmpty():
-        rows = join_sized(rows, repeated, [row], "left_anti").unionByName(join_sized(rows, repeated, [row], "left_semi").dropDuplicates([row]))
+        # A second hash tells equal rows from others that happen to have the same first one.
+        doubtful = join_sized(rows, repeated, [row], "left_semi").withColumn(row, row_hash(docs, salt=1)).dropDuplicates([row])
+        rows = join_sized(rows, repeated, [row], "left_anti").unionByName(doubtful)
     groups = saved(similar_documents(rows, id_col=row).select(row, "component_id"))
     linked = saved(groups.where(F.col("component_id") != F.col(row)).select("component_id").distinct())
     members = saved(join_sized(groups, linked, ["component_id"]).join(rows.select(row, "doc_id"), row))

@@ -151,7 +151,7 @@ def test_land_facts_rows_truncation_and_header_only(spark):
     df = spark.createDataFrame(
         [(p, o, None if b is None else b.encode()) for p, o, b in bodies], "partition int, offset long, value binary"
     )
-    landed, rejected = land_facts(df)
+    landed, rejected = land_facts(df.withColumn("timestamp", F.lit("2026-07-01").cast("timestamp")))
     rows = sorted((r["offset"], r["row_no"], r["human"], r["knownAs"], r["age"]) for r in landed.collect())
     assert rows == [(1, 0, "Q1", 'N, "x"', 30), (1, 1, "Q2", None, None), (2, 0, "Q3", None, None)]
     reasons = sorted((r["offset"], r["reason"]) for r in rejected.collect())

@@ -59,6 +59,30 @@ def batched_lookup(
     return chunks.groupBy("chunk").applyInPandas(call, schema=full_schema)
 
 
+def unpack_answers(answers: DataFrame, document: T.StructType, name: str = "artists") -> DataFrame:
+    """The answers of a lookup service, JSON text per ``chunk``, as (chunk, answered, documents).
+
+    An answer whose list is missing or null counts as none, and unknown keys
+    (null elements of the list) give no document.
+    """
+    parsed = F.from_json("answer", T.StructType([T.StructField(name, T.ArrayType(document))]))[name]
+    return answers.select("chunk", parsed.isNotNull().alias("answered"), F.filter(parsed, lambda d: d.isNotNull()).alias("documents"))
+
+
+def lookup_outcomes(chunks: DataFrame, answers: DataFrame, document: T.StructType, path: str) -> DataFrame:
+    """Write the documents that the answers hold to the new folder ``path`` and tell what each key's lookup gave.
+
+    Returns the key (``id``), its ``chunk`` and ``outcome``: found, unknown, or
+    no_answer where the whole chunk got none.
+    """
+    unpacked = unpack_answers(answers, document).checkpoint(eager=True)
+    unpacked.select(F.explode("documents").alias("d")).select("d.*").dropDuplicates(["id"]).write.parquet(path)
+    found = chunks.sparkSession.read.parquet(path).select("id", F.lit(True).alias("found"))
+    told = chunks.join(unpacked.select("chunk", "answered"), "chunk", "left").join(found, "id", "left")
+    outcome = F.when(~F.coalesce("answered", F.lit(False)), "no_answer").when(F.col("found"), "found").otherwise("unknown")
+    return told.select("id", "chunk", outcome.alias("outcome"))
+
+
 def keys_in_chunks(keys: DataFrame, key: str, chunk_size: int) -> DataFrame:
     """Chunk numbers with their sorted key lists, one row per chunk of at most ``chunk_size``."""
     return (

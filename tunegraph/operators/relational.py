@@ -152,6 +152,12 @@ def chunk_of(index: Column | str, size: int) -> Column:
     return F.floor(idx / F.lit(size)).cast("int")
 
 
+def ordered_chunks(df: DataFrame, key: str, size: int) -> DataFrame:
+    """Cut the distinct non-null keys, in ascending order, into chunks of ``size``; the last may be short."""
+    keys = df.select(key).where(F.col(key).isNotNull()).distinct().checkpoint(eager=True)
+    return number_in_order(keys.withColumn("_all", F.lit(0)), ["_all"], [key]).select(key, chunk_of("n", size).alias("chunk"))
+
+
 def chunk_keys(df: DataFrame, key: str, size: int, block_rows: int = 1_000_000) -> DataFrame:
     """Assign distinct keys to chunks of ``size``: every chunk is full except at most one.
 

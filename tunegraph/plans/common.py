@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunegraph.config import checkpoint_root, join_path
@@ -63,6 +64,52 @@ def stored_once(spark: SparkSession, base: str, schema: T.StructType, build: Cal
     return (replace_table(spark, base, build()) if known is None else known).select(*schema.fieldNames())
 
 
+PART_LIST = "number int, part int, path string"
+
+
+def _part_list(spark: SparkSession, base: str) -> DataFrame:
+    return spark.read.schema(PART_LIST).parquet(join_path(base, "parts"))
+
+
+def stored_parts(spark: SparkSession, base: str, schema: T.StructType, parts: DataFrame | None = None) -> DataFrame:
+    """The rows of a table that is stored in parts, or only those of the given ``part`` numbers."""
+    try:
+        known = _part_list(spark, base).groupBy("part").agg(F.max_by("path", "number").alias("path"))
+        paths = [r.path for r in (known if parts is None else known.join(parts, "part", "left_semi")).collect()]
+    except AnalysisException:  # nothing is stored yet
+        paths = []
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def replace_parts(spark: SparkSession, base: str, rows: DataFrame) -> None:
+    """Replace the parts of which ``rows`` has any, given whole with their ``part``; the others keep their files.
+
+    New files are listed only once all are written, so a run that fails leaves the table as it was.
+    """
+    path = join_path(base, f"rows-{uuid.uuid4().hex}")
+    rows.repartition("part").write.partitionBy("part").parquet(path)
+    try:
+        number = (_part_list(spark, base).agg(F.max("number")).first()[0] or 0) + 1
+    except AnalysisException:
+        number = 1
+    changed = spark.read.parquet(path).select("part").distinct()
+    listed = changed.select(F.lit(number).alias("number"), "part", F.concat(F.lit(f"{path}/part="), F.col("part").cast("string")).alias("path"))
+    listed.coalesce(1).write.mode("append").parquet(join_path(base, "parts"))
+
+
+def merge_parts(spark: SparkSession, base: str, rows: DataFrame, key: str, parts: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge ``rows`` into a table stored in ``parts`` parts by a hash of ``key``.
+
+    ``combine`` makes one state of the stored rows and the new ones of some
+    parts. It must give the same result when rows come again.
+    """
+    part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias("part")
+    rows = rows.checkpoint(eager=True)
+    if not rows.isEmpty():
+        stored = stored_parts(spark, base, rows.schema, rows.select(part).distinct())
+        replace_parts(spark, base, combine(stored.unionByName(rows)).withColumn("part", part))
+
+
 def written(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` to ``path`` (replacing it) and return the written table read back."""
     if fmt == "parquet":

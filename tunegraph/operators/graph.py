@@ -241,6 +241,42 @@ def graph_facts(graph: DataFrame, as_of_year: int, ids: DataFrame | None = None)
     return fact_rows(*pairs_and_sets(graph, ids), as_of_year)
 
 
+def touched_people(old: DataFrame, new: DataFrame, old_closure: DataFrame, new_closure: DataFrame) -> DataFrame:
+    """Everyone whose facts may differ between two versions of a graph, as ``human``.
+
+    That is the subject of any changed statement, whoever is linked to an entity
+    with a changed label, and whoever has an occupation that began or ceased to
+    count as artist.
+    """
+    flagged = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+    changed = flagged.groupBy("s", "p", "o", "lang").agg(F.count("_new").alias("_in")).where("_in = 1").checkpoint(eager=True)
+    relabelled = changed.where(F.col("p") == LABEL).select(F.col("s").alias("o")).distinct()
+    classes = old_closure.select("class").unionByName(new_closure.select("class")).groupBy("class").count().where("count = 1").select(F.col("class").alias("o"))
+    both = old.unionByName(new).select("s", "p", "o")
+    linked = both.where(F.col("p").isin(list(LABELLED_PROPERTIES.values()))).join(relabelled, "o", "left_semi")
+    occupied = both.where(F.col("p") == OCCUPATION).join(classes, "o", "left_semi")
+    return changed.select("s").unionByName(linked.select("s")).unionByName(occupied.select("s")).distinct().select(F.col("s").alias("human"))
+
+
+def facts_after_change(facts: DataFrame, old: DataFrame, new: DataFrame, as_of_year: int) -> tuple[DataFrame, DataFrame]:
+    """Bring the facts of the graph ``old`` up to the graph ``new`` by working out again only the people touched.
+
+    Returns the new facts, and the rows that went and came: ``change`` ('removed'
+    or 'added') and the fact columns.
+    """
+    closure = subclass_closure(new)
+    people = touched_people(old, new, subclass_closure(old), closure).checkpoint(eager=True)
+    own = new.join(people.withColumnRenamed("human", "s"), "s", "left_semi")
+    pairs = qualifying_pairs(own, closure).checkpoint(eager=True)
+    around = own.where(F.col("p") != LABEL).unionByName(new.where(F.col("p") == LABEL))
+    fresh = fact_rows(pairs, attribute_sets(attributes_long(around, pairs.select("human").distinct())), as_of_year).checkpoint(eager=True)
+    before = facts.join(people, "human", "left_semi").select(*FACT_COLUMNS)
+    sides = before.withColumn("_came", F.lit(False)).unionByName(fresh.withColumn("_came", F.lit(True)))
+    changes = sides.groupBy(*FACT_COLUMNS).agg(F.min("_came").alias("_came"), F.count("_came").alias("_sides")).where("_sides = 1")
+    updated = facts.join(people, "human", "left_anti").select(*FACT_COLUMNS).unionByName(fresh)
+    return updated, changes.select(F.when(F.col("_came"), "added").otherwise("removed").alias("change"), *FACT_COLUMNS)
+
+
 def fact_row_counts(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Rows each ``(human, id)`` contributes to the answer: the product of max(1, set size)."""
     sizes = [F.greatest(F.coalesce(F.size(F.col(a)), F.lit(0)), F.lit(1)).cast("long") for a in ATTRIBUTES]

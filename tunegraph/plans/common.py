@@ -58,12 +58,6 @@ def current_table(spark: SparkSession, base: str) -> DataFrame | None:
     return spark.read.parquet(versions[-1][1]) if versions else None
 
 
-def stored_once(spark: SparkSession, base: str, schema: T.StructType, build: Callable[[], DataFrame]) -> DataFrame:
-    """A table that is built at its first use and read from ``base`` after that."""
-    known = current_table(spark, base)
-    return (replace_table(spark, base, build()) if known is None else known).select(*schema.fieldNames())
-
-
 PART_LIST = "number int, part int, path string"
 
 

@@ -7,19 +7,21 @@ filter is pushed into the Parquet scans.  The as-of year for ages is 2026.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunegraph.config import DEFAULT_AS_OF_YEAR, work_dir
+from tunegraph.config import DEFAULT_AS_OF_YEAR, join_path, work_dir
 from tunegraph.functions.dates import age_in_years
 from tunegraph.operators import catalog as cat
 from tunegraph.operators import graph as gq
 from tunegraph.operators.records import distinct_ids, id_records
 from tunegraph.operators.relational import sorted_set
-from tunegraph.plans.common import replace_table, run_folder
+from tunegraph.plans.common import current_table, replace_table, run_folder
 from tunegraph.plans.shared_sql import GRAPH_CTES, GRAPH_FACTS_CTES, ID_RECORDS_CTE, VALUE_SET_CTES, age_sql, year_sql
 from tunegraph.schemas import FACT_COLUMNS
-from tunegraph.sources.tables import read_table
+from tunegraph.sources.tables import read_table, table_version
 
 SUBCLASS_CLOSURE_SQL = "WITH RECURSIVE " + GRAPH_CTES + "SELECT class, steps FROM closure"
 
@@ -109,6 +111,28 @@ def load_graph(spark: SparkSession, data_dir: str, properties=None, store: bool
     return gq.store_graph(graph, work_dir(spark, "graph")) if store else graph
 
 
+def current_facts(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
+    """The graph query's answer for every catalog id, kept under ``base`` and brought up to date when the graph changed.
+
+    Each version of the graph is stored with its facts. A new one starts from
+    the last, and only people touched by changed statements are worked out again.
+    """
+    version = "-".join(table_version(spark, data_dir, name) for name in ("triples", "ontology"))
+    known = current_table(spark, join_path(base, "versions"))
+    last = known.first() if known else None
+    if not last or last.version != version:
+        path = join_path(base, f"graph-{uuid.uuid4().hex}")
+        graph = gq.store_graph(load_graph(spark, data_dir, store=False), path)
+        if last:
+            old = spark.read.parquet(last.graph).select("s", "p", "o", "lang")
+            facts, _ = gq.facts_after_change(spark.read.parquet(last.facts), old, graph, DEFAULT_AS_OF_YEAR)
+        else:
+            facts = gq.graph_facts(graph, DEFAULT_AS_OF_YEAR)
+        facts.write.parquet(f"{path}-facts")
+        last = replace_table(spark, join_path(base, "versions"), spark.createDataFrame([(version, path, f"{path}-facts")], "version string, graph string, facts string")).first()
+    return spark.read.parquet(last.facts).select(*FACT_COLUMNS)
+
+
 def _graph_and_pairs(spark: SparkSession, data_dir: str):
     """The stored graph and its qualifying pairs, worked out once for all their uses."""
     graph = load_graph(spark, data_dir)

@@ -8,6 +8,7 @@ filters down.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunegraph import schemas
 from tunegraph.config import join_path
@@ -22,6 +23,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A mark that changes whenever the files of a table do; only their names, sizes and times are read."""
+    files = read_table(spark, data_dir, name).select("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    count, mark = files.agg(F.count("file_name"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return f"{count}-{(mark or 0) & (2**64 - 1):016x}"
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table as a stream, whether it is a file, several files or a folder of them.
 

@@ -10,10 +10,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tunegraph.functions.text import message_id
+from tunegraph.plans.streams import WINDOW_ROW, for_each_windows
 from tunegraph.sources.tables import stream_table
 from tunegraph.streaming.ingest import ingest_manifests
-from tunegraph.streaming.runner import new_records, run_available
-from tunegraph.streaming.windows import count_windows_stream
+from tunegraph.streaming.offsets import RANGES, joined_ranges, take_new
+from tunegraph.streaming.runner import read_batches
 
 TOPIC = pa.schema(
     [
@@ -43,11 +44,10 @@ def write_records(folder, name, records):
     pq.write_table(table, os.path.join(folder, name))
 
 
-def windows_once(spark, folder, checkpoint, sink):
-    src = stream_table(spark, folder, "id_messages")
-    recs = new_records(src).select("partition", "offset", message_id("value").alias("id"))
-    run_available(count_windows_stream(recs, 60), checkpoint, sink=sink)
-    return spark.read.parquet(sink)
+def windows_once(spark, folder, work):
+    ids = stream_table(spark, folder, "id_messages").select("partition", "offset", message_id("value").alias("id"))
+    for_each_windows(ids, work, lambda windows, batch_id: None)
+    return read_batches(spark, os.path.join(work, "windows"), WINDOW_ROW)
 
 
 def test_count_windows_resume_after_restart(spark):
@@ -58,11 +58,11 @@ def test_count_windows_resume_after_restart(spark):
     p0 = [(0, 5 + i, f"id{i % 9}" if i % 13 else None) for i in range(375)]
     p1 = [(1, 1000 + 2 * i, f'"q{i % 4}"') for i in range(61)]
     write_records(folder, "id_messages-0001.parquet", p0[:100] + p1[:30])
-    first = windows_once(spark, folder, os.path.join(work, "ck"), os.path.join(work, "out"))
+    first = windows_once(spark, folder, os.path.join(work, "out"))
     assert first.count() == 1
     # The second file repeats an already-consumed record, as a redelivery would.
     write_records(folder, "id_messages-0002.parquet", p0[100:] + p1[30:] + [p0[3]])
-    out = windows_once(spark, folder, os.path.join(work, "ck"), os.path.join(work, "out"))
+    out = windows_once(spark, folder, os.path.join(work, "out"))
     rows = sorted(out.collect(), key=lambda r: (r["partition"], r["window"]))
     assert [(r["partition"], r["window"]) for r in rows] == [(0, w) for w in range(6)] + [(1, 0)]
     assert [i for r in rows if r["partition"] == 0 for i in r["ids"]] == [v for _, _, v in p0[:360]]
@@ -103,7 +103,7 @@ def test_first_seen_with_snapshots_matches_brute_force(spark):
     for n in range(5):
         part = recs[n * 40:(n + 1) * 40] + ([recs[0]] if n in (0, 3) else [])
         write_records(folder, f"id_messages-{n:04d}.parquet", part)
-    stream = new_records(stream_table(spark, folder, "id_messages", max_files_per_trigger=1)).select(
+    stream = stream_table(spark, folder, "id_messages", max_files_per_trigger=1).select(
         "partition", "offset", "timestamp", message_id("value").alias("id")
     )
     got = {r["id"]: (r["partition"], r["offset"], r["records"]) for r in first_seen_ids_stream(
@@ -151,9 +151,9 @@ def test_windows_keep_records_that_arrive_out_of_order(spark):
     os.makedirs(folder)
     recs = [(0, i, f"id{i}") for i in range(180)]
     write_records(folder, "id_messages-1.parquet", recs[100:])
-    windows_once(spark, folder, os.path.join(work, "ck"), os.path.join(work, "out"))
+    windows_once(spark, folder, os.path.join(work, "out"))
     write_records(folder, "id_messages-2.parquet", recs[:100] + recs[120:130])
-    out = windows_once(spark, folder, os.path.join(work, "ck"), os.path.join(work, "out")).collect()
+    out = windows_once(spark, folder, os.path.join(work, "out")).collect()
     assert sorted(i for r in out for i in r["ids"]) == sorted(v for _, _, v in recs)
     assert sorted(r["window"] for r in out) == [0, 1, 2]
 
@@ -171,9 +171,12 @@ def test_count_windows_take_time_in_line_with_records():
         def update(self, value):
             self.value = value
 
+        def setTimeoutDuration(self, milliseconds):
+            pass
+
     def seconds(n):
         rows, state, start = pd.DataFrame({"offset": range(n), "id": ["a"] * n}), State(), time.perf_counter()
-        (out,) = make_window_step(60, None)((0,), iter([rows]), state)
+        (out,) = make_window_step(60, 1000)((0,), iter([rows]), state)
         assert len(out) == n // 60 and len(state.value[1]) == n % 60
         return time.perf_counter() - start
 
@@ -221,3 +224,39 @@ def test_replaced_table_stays_readable_when_a_run_fails(spark):
     assert current_table(spark, base).count() == 3
     assert replace_table(spark, base, spark.range(5)).count() == 5
     assert current_table(spark, base).count() == 5
+
+
+def test_handled_offsets_are_kept_as_few_ranges(spark):
+    base = tempfile.mkdtemp(prefix="offsets-")
+    records = lambda *ranges: spark.sql(" union all ".join(f"select {p} as partition, id as offset, 'x' as value from range({a}, {b})" for p, a, b in ranges))
+    assert take_new(records((0, 0, 500_000), (1, 7, 500_007)), base, 0).count() == 1_000_000
+    # A gap, a late record for it later on, and records that come again.
+    assert take_new(records((0, 500_001, 500_100), (1, 100, 900), (1, 100, 900)), base, 1).count() == 99
+    stored = lambda n: {tuple(r) for r in spark.read.parquet(os.path.join(base, "offsets", f"batch={n:012d}")).select("partition", "first", "last").collect()}
+    assert stored(1) == {(0, 0, 499_999), (0, 500_001, 500_099), (1, 7, 500_006)}
+    for _ in range(2):  # the second time as a replay
+        assert [tuple(r) for r in take_new(records((0, 499_990, 500_010)), base, 2).collect()] == [(0, 500_000, "x")]
+    assert stored(2) == {(0, 0, 500_099), (1, 7, 500_006)}
+    assert joined_ranges(spark.createDataFrame([(0, 0, 9), (0, 2, 3), (0, 10, 11), (0, 13, 13)], RANGES)).count() == 2
+
+
+def test_published_messages_are_replaced_by_a_replay(spark):
+    from tunegraph.plans.streams import publish_window_results
+    from tunegraph.schemas import FACT
+    from tunegraph.streaming.runner import batch_path
+
+    work = tempfile.mkdtemp(prefix="publish-")
+    folder, topic = os.path.join(work, "ids"), os.path.join(work, "topic")
+    os.makedirs(folder)
+    write_records(folder, "id_messages-1.parquet", [(0, i, f"id{i % 70}") for i in range(130)])
+    facts = spark.createDataFrame([("Q1", "id3", "A, b", 5, *[None] * 7)], FACT)
+    ids = lambda: stream_table(spark, folder, "id_messages").select("partition", "offset", message_id("value").alias("id"))
+    sent = publish_window_results(ids(), facts, os.path.join(work, "job"), topic)
+    assert {(r.window, r.key, r.rows) for r in sent.collect()} == {(0, '"id0"', 1), (1, '"id60"', 1)}
+    values = {(bytes(r.key).decode(), bytes(r.value).decode()) for r in spark.read.parquet(topic).collect()}
+    assert values == {(r.key, r.value) for r in sent.collect()}
+    # Forgetting that the batch was finished makes the stream run it again.
+    for name in os.listdir(os.path.join(work, "job", "checkpoint", "commits")):
+        os.rename(os.path.join(work, "job", "checkpoint", "commits", name), os.path.join(work, f"forgotten-{name}"))
+    assert publish_window_results(ids(), facts, os.path.join(work, "job"), topic).count() == 2
+    assert spark.read.parquet(topic).count() == 2 and os.path.isdir(batch_path(topic, 0))

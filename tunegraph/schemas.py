@@ -9,6 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+
+
+def row_of(**fields: T.DataType) -> T.StructType:
+    """A struct type of nullable fields."""
+    return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
+
+
 FOLLOWERS = T.StructType(
     [T.StructField("href", T.StringType()), T.StructField("total", T.LongType())]
 )

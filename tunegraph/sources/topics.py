@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tunegraph import schemas
 from tunegraph.sources.tables import stream_table
+from tunegraph.streaming.runner import write_batch
 
 KAFKA_DEFAULTS = {"kafka.acks": "all"}
 
@@ -59,11 +60,12 @@ def to_topic_records(df: DataFrame, topic: str, value: str, key: str | None = No
     )
 
 
-def write_topic(records: DataFrame, target: str, transport: str = "files", options: dict | None = None) -> None:
+def write_topic(records: DataFrame, target: str, transport: str = "files", options: dict | None = None, batch_id: int | None = None) -> None:
     """Publish producer records (``topic, key, value``) in batch.
 
-    ``kafka``: ``target`` is the bootstrap server list.  ``files``: ``target`` is a
-    folder, appended to as Parquet so a replayed batch adds copies, never loses.
+    ``kafka``: ``target`` is the bootstrap server list; a replayed batch adds
+    copies, never loses.  ``files``: ``target`` is a folder of Parquet files, where
+    a micro-batch given with its ``batch_id`` replaces its earlier attempt.
     """
     if transport == "kafka":
         writer = records.write.format("kafka").option("kafka.bootstrap.servers", target)
@@ -71,6 +73,9 @@ def write_topic(records: DataFrame, target: str, transport: str = "files", optio
             writer = writer.option(k, v)
         writer.save()
     elif transport == "files":
-        records.write.mode("append").parquet(target)
+        if batch_id is None:
+            records.write.mode("append").parquet(target)
+        else:
+            write_batch(records, target, batch_id)
     else:
         raise ValueError(f"unknown transport {transport!r}")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duckdb_rows, spark_rows
-from tunegraph.plans import catalog, graph, harvest, records, reports, streams
+from tunegraph.plans import catalog, graph, harvest, records, related, reports, streams
 
 ORACLES = {
     "artist_view": (catalog.artist_view, catalog.ARTIST_VIEW_SQL),
@@ -56,6 +56,8 @@ ORACLES = {
     "batch_id_enrichment": (records.batch_id_enrichment, records.BATCH_ID_ENRICHMENT_SQL),
     "id_stream_windows": (streams.id_stream_windows, streams.ID_STREAM_WINDOWS_SQL),
     "window_enrichment": (streams.window_enrichment, streams.WINDOW_ENRICHMENT_SQL),
+    "related_artists": (related.related_artists, related.RELATED_ARTISTS_SQL),
+    "playlist_recommendations": (related.playlist_recommendations, related.PLAYLIST_RECOMMENDATIONS_SQL),
     "genre_vocabulary_drift": (reports.genre_vocabulary_drift, reports.GENRE_VOCABULARY_DRIFT_SQL),
     "playlist_demographics": (reports.playlist_demographics, reports.PLAYLIST_DEMOGRAPHICS_SQL),
     "graph_link_candidates": (reports.graph_link_candidates, reports.GRAPH_LINK_CANDIDATES_SQL),

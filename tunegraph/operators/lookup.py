@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunegraph.config import ship_package
+from tunegraph.config import checkpoint_root, ship_package
 from tunegraph.operators.relational import chunk_keys
 
 Fetch = Callable[[Sequence[str]], pd.DataFrame]
@@ -75,6 +75,7 @@ def lookup_outcomes(chunks: DataFrame, answers: DataFrame, document: T.StructTyp
     Returns the key (``id``), its ``chunk`` and ``outcome``: found, unknown, or
     no_answer where the whole chunk got none.
     """
+    checkpoint_root(chunks.sparkSession)
     unpacked = unpack_answers(answers, document).checkpoint(eager=True)
     unpacked.select(F.explode("documents").alias("d")).select("d.*").dropDuplicates(["id"]).write.parquet(path)
     found = chunks.sparkSession.read.parquet(path).select("id", F.lit(True).alias("found"))

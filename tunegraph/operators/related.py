@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunegraph.config import ship_package
+from tunegraph.config import checkpoint_root, ship_package
 from tunegraph.operators.relational import number_in_order
 
 # Meetings of artists that one task counts, about.
@@ -65,6 +65,7 @@ def related_artists(credits: DataFrame, top: int = 10) -> DataFrame:
     count once; rows with a null are left out.
     """
     ship_package(credits.sparkSession)
+    checkpoint_root(credits.sparkSession)
     listed = credits.select("playlist_id", "artist_id").dropna().distinct().checkpoint(eager=True)
     sizes = listed.groupBy("playlist_id").agg(F.count("artist_id").alias("size"))
     artists = listed.join(sizes, "playlist_id").groupBy("artist_id").agg(F.count("size").alias("lists"), F.sum("size").alias("meetings"))

@@ -58,6 +58,23 @@ def current_table(spark: SparkSession, base: str) -> DataFrame | None:
     return spark.read.parquet(versions[-1][1]) if versions else None
 
 
+def finished_runs(spark: SparkSession, base: str, name: str, schema: T.StructType) -> DataFrame:
+    """The rows called ``name`` of all runs that ``finish_run`` recorded under ``base``."""
+    try:
+        runs = [r.run for r in spark.read.schema("run string").parquet(join_path(base, "finished")).collect()]
+    except AnalysisException:  # no run has finished yet
+        runs = []
+    return spark.read.schema(schema).parquet(*[join_path(run, name) for run in runs]) if runs else spark.createDataFrame([], schema)
+
+
+def finish_run(spark: SparkSession, base: str, **tables: DataFrame) -> None:
+    """Write the tables of one run and then record it, so that they count together or not at all."""
+    run = join_path(base, f"run-{uuid.uuid4().hex}")
+    for name, rows in tables.items():
+        rows.write.parquet(join_path(run, name))
+    spark.createDataFrame([(run,)], "run string").write.mode("append").parquet(join_path(base, "finished"))
+
+
 PART_LIST = "number int, part int, path string"
 
 
@@ -98,6 +115,7 @@ def merge_parts(spark: SparkSession, base: str, rows: DataFrame, key: str, parts
     parts. It must give the same result when rows come again.
     """
     part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias("part")
+    checkpoint_root(spark)
     rows = rows.checkpoint(eager=True)
     if not rows.isEmpty():
         stored = stored_parts(spark, base, rows.schema, rows.select(part).distinct())

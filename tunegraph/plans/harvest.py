@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tunegraph.config import join_path, work_dir
 from tunegraph.functions.docs import encode_artist_doc
@@ -16,13 +17,17 @@ from tunegraph.operators import catalog as cat
 from tunegraph.operators import credits as cr
 from tunegraph.operators.records import id_records
 from tunegraph.operators.relational import chunk_keys, sorted_set
+from tunegraph.plans.common import finish_run, finished_runs, run_folder
 from tunegraph.plans.shared_sql import ID_RECORDS_CTE
+from tunegraph.schemas import row_of
 from tunegraph.sources.tables import read_table
 from tunegraph.sources.topics import to_topic_records, write_topic
 
 # Catalog lookups are made for at most this many ids per request.
 CATALOG_CHUNK = 49
 
+CREDIT = row_of(path=T.StringType(), entry_pos=T.IntegerType(), playlist_id=T.StringType(), item_pos=T.IntegerType(), artist_pos=T.IntegerType(), artist_id=T.StringType())
+
 ENTRIES_CTE = """
 tokens AS (
   SELECT path, i, regexp_replace(string_split(text, ',')[i], '^\\s+|\\s+$', '', 'g') AS entry
@@ -177,14 +182,31 @@ def credits_by_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def harvest_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ordered bag of artist credits of every manifest entry."""
+def _credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return cr.harvest_credits(_manifests(spark, data_dir), _playlists(spark, data_dir))
 
 
+def harvest_new_manifests(spark: SparkSession, manifests: DataFrame, playlists: DataFrame, base: str) -> DataFrame:
+    """Harvest the manifests that no earlier run under ``base`` has finished; return the credits of all runs.
+
+    A manifest counts as finished together with its credits. One whose run was
+    stopped halfway is harvested again, and its first attempt is never read.
+    """
+    done = finished_runs(spark, base, "manifests", row_of(path=T.StringType()))
+    new = manifests.join(done, "path", "left_anti").checkpoint(eager=True)
+    if not new.isEmpty():
+        finish_run(spark, base, credits=cr.harvest_credits(new, playlists), manifests=new.select("path"))
+    return finished_runs(spark, base, "credits", CREDIT)
+
+
+def harvest_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered bag of artist credits of every manifest entry; each manifest is harvested once."""
+    return harvest_new_manifests(spark, _manifests(spark, data_dir), _playlists(spark, data_dir), run_folder(spark, "harvest_credits", data_dir))
+
+
 def harvested_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct artist ids of the harvest."""
-    return harvest_credits(spark, data_dir).select(F.col("artist_id").alias("id")).distinct()
+    return _credits(spark, data_dir).select(F.col("artist_id").alias("id")).distinct()
 
 
 def harvest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +237,7 @@ def harvest_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     harvest.  Both topics are written through the files transport (appends, so
     a replayed batch adds copies but never loses messages) and read back.
     """
-    credits = harvest_credits(spark, data_dir).checkpoint(eager=True)
+    credits = _credits(spark, data_dir).checkpoint(eager=True)
     ids = credits.select(F.col("artist_id").alias("id")).distinct()
     documents = cat.one_document_per_id(read_table(spark, data_dir, "artists_raw"), ids)
     base = work_dir(spark, "harvest_fan_out")

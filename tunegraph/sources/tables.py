@@ -18,9 +18,15 @@ def table_path(data_dir: str, name: str) -> str:
     return join_path(data_dir, f"{name}.parquet")
 
 
+def topic_path(data_dir: str, name: str) -> str:
+    """A topic dump may arrive as one file, as numbered files or as a folder of files."""
+    return join_path(data_dir, f"{name}*.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one project table with its declared schema."""
-    return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    schema = schemas.TABLE_SCHEMAS[name]
+    return spark.read.schema(schema).parquet((topic_path if schema is schemas.TOPIC_RECORD else table_path)(data_dir, name))
 
 
 def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -40,4 +46,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(join_path(data_dir, f"{name}*.parquet"))
+    return reader.parquet(topic_path(data_dir, name))

@@ -82,12 +82,3 @@ def lookup_outcomes(chunks: DataFrame, answers: DataFrame, document: T.StructTyp
     told = chunks.join(unpacked.select("chunk", "answered"), "chunk", "left").join(found, "id", "left")
     outcome = F.when(~F.coalesce("answered", F.lit(False)), "no_answer").when(F.col("found"), "found").otherwise("unknown")
     return told.select("id", "chunk", outcome.alias("outcome"))
-
-
-def keys_in_chunks(keys: DataFrame, key: str, chunk_size: int) -> DataFrame:
-    """Chunk numbers with their sorted key lists, one row per chunk of at most ``chunk_size``."""
-    return (
-        chunk_keys(keys, key, chunk_size)
-        .groupBy("chunk")
-        .agg(F.array_sort(F.collect_list(key)).alias("keys"))
-    )

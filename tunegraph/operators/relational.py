@@ -26,10 +26,6 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    return df.drop(*names)
-
-
 def dedup_projected(df: DataFrame, dropped: Iterable[str]) -> DataFrame:
     """Remove rows that become equal once ``dropped`` columns are gone."""
     return df.drop(*dropped).dropDuplicates()
@@ -155,7 +151,7 @@ def chunk_of(index: Column | str, size: int) -> Column:
 def ordered_chunks(df: DataFrame, key: str, size: int) -> DataFrame:
     """Cut the distinct non-null keys, in ascending order, into chunks of ``size``; the last may be short."""
     checkpoint_root(df.sparkSession)
-    keys = df.select(key).where(F.col(key).isNotNull()).distinct().checkpoint(eager=True)
+    keys = distinct_keys(df, key).checkpoint(eager=True)
     return number_in_order(keys.withColumn("_all", F.lit(0)), ["_all"], [key]).select(key, chunk_of("n", size).alias("chunk"))
 
 
@@ -166,7 +162,7 @@ def chunk_keys(df: DataFrame, key: str, size: int, block_rows: int = 1_000_000)
     Keys are counted first so each numbering block holds about ``block_rows``
     keys, however many keys there are.
     """
-    keys = df.select(key).where(F.col(key).isNotNull()).distinct()
+    keys = distinct_keys(df, key)
     blocks = max(1, -(-keys.count() // block_rows))
     numbered = index_rows(keys, [], hash_block(key, blocks), [key], out="_pos")
     return numbered.select(key, chunk_of("_pos", size).alias("chunk"))

@@ -1,20 +1,11 @@
-"""Table readers, file sources and sinks, and topic transports."""
+"""Table readers, file sources and topic transports."""
 
-from tunegraph.sources.files import (
-    scan_json_dir,
-    scan_json_glob,
-    scan_text_files,
-    stream_text_files,
-    write_json,
-    write_parquet_overwrite,
-    write_text_lines,
-)
+from tunegraph.sources.files import scan_json_dir, scan_json_glob, stream_text_files
 from tunegraph.sources.tables import read_table, stream_table, table_path
 from tunegraph.sources.topics import to_topic_records, topic_stream, write_topic
 
 __all__ = [
     "read_table", "stream_table", "table_path",
-    "scan_json_dir", "scan_json_glob", "scan_text_files", "stream_text_files",
-    "write_json", "write_parquet_overwrite", "write_text_lines",
+    "scan_json_dir", "scan_json_glob", "stream_text_files",
     "topic_stream", "to_topic_records", "write_topic",
 ]

@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tunegraph.operators import catalog as cat
 from tunegraph.operators import graph as gq
+from tunegraph.operators import identities
 from tunegraph.operators.records import count_windows, number_records, pending_records
 from tunegraph.operators.relational import chunk_keys, index_rows, join_hot_keys
 from tunegraph.schemas import ARTIST_DOC, FACT, TRIPLE
@@ -156,3 +158,24 @@ def test_land_facts_rows_truncation_and_header_only(spark):
     assert rows == [(1, 0, "Q1", 'N, "x"', 30), (1, 1, "Q2", None, None), (2, 0, "Q3", None, None)]
     reasons = sorted((r["offset"], r["reason"]) for r in rejected.collect())
     assert reasons == [(2, "truncated"), (4, "null"), (5, "bad_header")]
+
+
+@pytest.mark.parametrize("task", [3, 1_000_000])
+def test_identities_match_a_plain_search(spark, task, monkeypatch):
+    """A long chain, a hub, a cycle, an entity spelled like an id, and repeated and null links."""
+    monkeypatch.setattr(identities, "TASK_EDGES", task)
+    chain = [(f"Q{i}", f"c{j:02}") for i in range(30) for j in (i, i + 1)]
+    hub = [("hub", f"h{i}") for i in range(40)] + [("c05", "h7"), ("other", "h7")]
+    links = [*chain, *hub, ("x", "r1"), ("y", "r1"), ("x", "r2"), ("y", "r2"), ("alone", "Z"), ("alone", "Z"), ("lower", "z"), (None, "n"), ("n", None)]
+    known = {link for link in links if None not in link}
+    want = set()
+    for start in {i for _, i in known}:
+        ids, entities, more = set(), set(), {start}
+        while more:
+            ids |= more
+            entities |= {e for e, i in known if i in more}
+            more = {i for e, i in known if e in entities} - ids
+        want.add((start, min(ids), len(ids), len(entities)))
+    table = spark.createDataFrame(links, "entity string, id string")
+    assert sorted(map(tuple, identities.artist_identities(table).collect())) == sorted(want)
+    assert identities.artist_identities(table.limit(0)).count() == 0

@@ -35,6 +35,7 @@ ORACLES = {
     "graph_vs_landed_facts": (graph.graph_vs_landed_facts, graph.GRAPH_VS_LANDED_FACTS_SQL),
     "graph_date_checks": (graph.graph_date_checks, graph.GRAPH_DATE_CHECKS_SQL),
     "requested_ids_without_facts": (graph.requested_ids_without_facts, graph.REQUESTED_IDS_WITHOUT_FACTS_SQL),
+    "artist_identities": (graph.artist_identities, graph.ARTIST_IDENTITIES_SQL),
     "split_manifest_entries": (harvest.split_manifest_entries, harvest.SPLIT_MANIFEST_ENTRIES_SQL),
     "resolve_manifest_entries": (harvest.resolve_manifest_entries, harvest.RESOLVE_MANIFEST_ENTRIES_SQL),
     "explode_playlist_credits": (harvest.explode_playlist_credits, harvest.EXPLODE_PLAYLIST_CREDITS_SQL),
@@ -81,7 +82,7 @@ def test_matches_reference_sql(spark, sf001, name):
         "artist_reach", "manifest_enrichment_coverage", "catalog_document_checks",
         "distinct_catalog_documents", "artist_genre_instrument_sets", "graph_vs_landed_facts",
         "first_seen_artist_ids", "resolve_manifest_entries", "genre_vocabulary_drift",
-        "playlist_demographics", "graph_link_candidates",
+        "playlist_demographics", "graph_link_candidates", "artist_identities",
     ],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):

@@ -16,6 +16,7 @@ from tunegraph.config import DEFAULT_AS_OF_YEAR, join_path, work_dir
 from tunegraph.functions.dates import age_in_years
 from tunegraph.operators import catalog as cat
 from tunegraph.operators import graph as gq
+from tunegraph.operators import identities
 from tunegraph.operators.records import distinct_ids, id_records
 from tunegraph.operators.relational import sorted_set
 from tunegraph.plans.common import current_table, replace_table, run_folder
@@ -99,6 +100,16 @@ WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM facts)
 GROUP BY id
 """
 
+ARTIST_IDENTITIES_SQL = "WITH RECURSIVE " + GRAPH_CTES + """,
+links AS (SELECT DISTINCT s AS entity, o AS id FROM g WHERE p = 'P1902'),
+reached(id, other) AS (
+  SELECT id, id FROM links
+  UNION
+  SELECT r.id, b.id FROM reached r JOIN links a ON a.id = r.other JOIN links b ON b.entity = a.entity)
+SELECT r.id, min(r.other) AS identity, count(DISTINCT r.other) AS ids, count(DISTINCT l.entity) AS entities
+FROM reached r JOIN links l ON l.id = r.other GROUP BY r.id
+"""
+
 
 def load_graph(spark: SparkSession, data_dir: str, properties=None, store: bool = True) -> DataFrame:
     """The distinct union of triples and ontology, limited to ``properties`` if given.
@@ -283,3 +294,8 @@ def graph_artist_view(spark: SparkSession, data_dir: str) -> DataFrame:
     people = people.withColumn("age", age_in_years("birth", "death", DEFAULT_AS_OF_YEAR)).select(*cat.ATTRIBUTE_COLUMNS).distinct()
     view = cat.view_of(id_sets, people, read_table(spark, data_dir, "artists_raw"))
     return replace_table(spark, run_folder(spark, "graph_artist_view", data_dir), view)
+
+
+def artist_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog ids that belong to one artist, as chains of graph entities link them."""
+    return identities.artist_identities(gq.match_pattern(load_graph(spark, data_dir, [gq.CATALOG_ID], store=False), gq.CATALOG_ID, s_as="entity", o_as="id"))

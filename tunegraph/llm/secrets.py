@@ -37,13 +37,15 @@ _ISSUED = (
 )
 CANDIDATE = rf"(?<!{_RUN})(?:{_DOTTED}|{_ISSUED}|(?=[A-Za-z_+/-]*+[0-9]){_RUN}{{16,}}+={{0,2}})"
 
-_NAME = r"(?i:passw(?:or)?d|passphrase|passcode|pwd|secret|token|key|credential)s?(?:[_-][\w-]{0,24}|[A-Z0-9]\w{0,24})?"
-_EQUALS = r"(?:[:=]|=>|:=|>)[ \t]{0,8}[\"'`]?"
-# Shorter looks back come first, as the long one is slow.
+# A name such as password, secret, key or token with what follows up to the value that it is given. A line can't
+# hold a line break, so one is put there as a mark, and values are looked for behind the marks.
+_GIVEN = (
+    r"(?<![\w-])(?=[\w-]*?(?i:passw(?:or)?d|passphrase|passcode|pwd|secret|token|key|credential)s?(?:[_A-Z0-9-]|(?![\w-])))[\w-]++"
+    r"[\\\"'\])]{0,3}+[ \t]*+(?:=>|:=|[:=>])[ \t]*+(?:\\?[\"'`])?+"
+)
 _ASSIGNED = (
-    rf"(?<=[:=> \t\"'`])(?<={_EQUALS})(?<={_NAME}[\\\"'\])]{{0,3}}[ \t]{{0,8}}{_EQUALS})"
-    r"(?:(?<=\")(?!\")[^\"\\\n]*+(?:\\.[^\"\\\n]*+){0,50}(?=\")|(?<=')(?!')[^'\\\n]*+(?:\\.[^'\\\n]*+){0,50}(?=')"
-    r"|(?![=>])(?:(?!</|&\w{1,40}=|[,;.)\]}]{1,3}(?:\s|$))[^\s\"'`])++)"
+    r"(?<=[^\\]\"\n)(?!\")[^\"\\]*+(?:\\(?s:.)[^\"\\]*+)*+(?=\")|(?<=[^\\]'\n)(?!')[^'\\]*+(?:\\(?s:.)[^'\\]*+)*+(?=')"
+    r"|(?<=\n)(?![=>])(?:(?!</|&\w{1,40}=|\\[\"'`]|[,;.)\]}]{1,3}(?:\s|$))[^\s\"'`])++"
 )
 _ANY = f"{_ASSIGNED}|{CANDIDATE}"
 CONTEXT_CHARS = 80
@@ -62,14 +64,16 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     repeated findings. Other columns are not read.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"), F.col(text_col).alias("text"))
-    lines = texts.where(F.col("text").rlike(_ANY)).select("id", "path", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    lines = texts.where(F.col("text").rlike(f"{_GIVEN}|{CANDIDATE}")).select("id", "path", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    marked = lines.withColumn("text", F.regexp_replace("text", _GIVEN, "$0\n"))
     around = F.split("text", _ANY)
     found = F.arrays_zip(
         around.alias("before"), F.regexp_extract_all("text", F.lit(_ANY), F.lit(0)).alias("secret"), F.slice(around, F.lit(2), F.size(around)).alias("after"))
-    each = lines.where(F.col("text").rlike(_ANY)).select("id", "path", "line", F.posexplode(found).alias("nth", "found")).where("found.secret is not null")
+    each = marked.where(F.col("text").rlike(_ANY)).select("id", "path", "line", F.posexplode(found).alias("nth", "found")).where("found.secret is not null")
+    plain = lambda part: F.translate(f"found.{part}", "\n", "")
     return each.select(
         F.col("id").alias(id_col), "path", (F.col("line") + 1).alias("line"), (F.col("nth") + 1).alias("nth"),
-        F.right("found.before", F.lit(CONTEXT_CHARS)).alias("before"), "found.secret", F.left("found.after", F.lit(CONTEXT_CHARS)).alias("after"))
+        F.right(plain("before"), F.lit(CONTEXT_CHARS)).alias("before"), plain("secret").alias("secret"), F.left(plain("after"), F.lit(CONTEXT_CHARS)).alias("after"))
 
 
 def _words(column: str, kind: str) -> Column:

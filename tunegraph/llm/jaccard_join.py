@@ -21,7 +21,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunegraph.config import ship_package
@@ -34,6 +34,9 @@ LEAF_SHINGLES = 500_000
 # Shingles of one side of a comparison in one task; larger clusters are cut into blocks of about this size.
 BLOCK_SHINGLES = 3_000_000
 
+# Pairs of sets with up to so many differences are found whatever their hashes.
+CERTAIN = 60
+
 _SIZE_STEP = 1.5
 
 
@@ -62,10 +65,11 @@ class _Pieces:
 
     Two linked sets of which the smaller has n shingles differ in at most
     k = n * (100 - share) / share shingles, so k + 1 pieces leave one without a
-    difference. Large sets are better cut so that 14 pieces of several shingles
-    stay equal on average, which leaves a chance of one in a million that there
-    is none, for pairs at the very limit. Small pieces are then left out, as
-    they would join texts that share no more than a phrase.
+    difference. That finds all pairs with up to ``CERTAIN`` differences. Larger
+    sets are better cut so that 21 pieces of several shingles stay equal on
+    average, which leaves a chance of one in a billion that there is none, for
+    pairs at the very limit. Small pieces are then left out, as they would join
+    texts that share no more than a phrase.
     """
 
     def __init__(self, share: int):
@@ -76,9 +80,9 @@ class _Pieces:
             self.bounds.append(int(low * _SIZE_STEP) + 1)
             k = (self.bounds[-1] - 1) * (100 - share) // share
             pieces, least = k + 1, 0
-            for wanted in range(8, 1, -1):
+            for wanted in range(8, 1, -1) if k > CERTAIN else []:
                 tries = sorted({int(k * 1.1**i / 20) for i in range(42)} - {0})
-                fits = [m for m in tries if min(_surely_equal(m, n, share, wanted) for n in (low, self.bounds[-1])) >= 14]
+                fits = [m for m in tries if min(_surely_equal(m, n, share, wanted) for n in (low, self.bounds[-1])) >= 21]
                 if fits:
                     pieces, least = fits[0], wanted
                     break
@@ -112,22 +116,47 @@ def _pieces(share: int) -> _Pieces:
     return _Pieces(share)
 
 
-def _signer(words: int, share: int):
+def _signer(words: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cut = _pieces(share)
         for batch in batches:
-            sets, nodes, pieces = [], [], []
+            sets, nodes = [], []
             for s in _shingle_sets(batch.column(1), words):
                 sets.append(len(s))
-                nodes.append(mix(np.array([mix(s).sum(dtype=np.uint64) + np.uint64(len(s))])).view(np.int64)[0] if len(s) else None)
-                pieces.append(cut.of(s))
-            ends = np.cumsum([0, *map(len, pieces)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(pieces) if pieces else np.zeros(0, np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes, pa.int64()), pa.array(sets, pa.int64()), lists], names=["id", "node", "n_shingles", "pieces"])
+                nodes.append(_node(s) if len(s) else None)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes, pa.int64()), pa.array(sets, pa.int64())], names=["id", "node", "n_shingles"])
 
     return sign
 
 
+def _node(shingle_set: np.ndarray) -> int:
+    """One number for all documents with the same set."""
+    return mix(np.array([mix(shingle_set).sum(dtype=np.uint64) + np.uint64(len(shingle_set))])).view(np.int64)[0]
+
+
+def _meeter(words: int, share: int):
+    """Lets the sets of each batch meet by equal pieces, so that few rows are left of a piece that many sets have.
+
+    A row without a hub is a piece and the lowest node of the batch that has it.
+    The others link further nodes with that one; their piece is a hash of the link.
+    """
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cut = _pieces(share)
+        for batch in batches:
+            found = {_node(s): cut.of(s) for s in _shingle_sets(batch.column(0), words) if len(s)}
+            if not found:
+                continue
+            nodes, pieces = np.repeat(np.array([*found], np.int64), [*map(len, found.values())]), np.concatenate([*found.values()])
+            order = np.lexsort((nodes, pieces))
+            nodes, pieces = nodes[order], pieces[order]
+            first = np.append(True, pieces[1:] != pieces[:-1])[:len(pieces)]
+            links = np.unique(np.stack([nodes, nodes[first][np.cumsum(first) - 1]])[:, ~first], axis=1)
+            names = mix(links[0].view(np.uint64) + mix(links[1].view(np.uint64))).view(np.int64)
+            hubs = pa.concat_arrays([pa.nulls(int(first.sum()), pa.int64()), pa.array(links[1])])
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(pieces[first], names)), pa.array(np.append(nodes[first], links[0])), hubs], names=["piece", "node", "hub"])
+
+    return meet
+
+
 def _set_maker(words: int):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,13 +270,13 @@ def similar_documents(docs: DataFrame, words: int = 5, share: int = 80, id_col:
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = saved(docs.mapInArrow(_signer(words, share), "id long, node long, n_shingles long, pieces array<long>"))
+    signed = saved(docs.mapInArrow(_signer(words), "id long, node long, n_shingles long"))
     firsts = saved(signed.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("size")))
 
-    pieces = signed.where("size(pieces) > 0").join(firsts.select("id"), "id", "left_semi").select("node", F.explode("pieces").alias("piece"))
-    hubs = pieces.groupBy("piece").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").select("piece", "hub")
-    shared = pieces.join(hubs, "piece").where("node <> hub")
-    clusters = connected_components(shared.select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    # Pieces are cut from the texts once more, as storing them would take more room than the texts.
+    pieces = docs.select("text").mapInArrow(_meeter(words, share), "piece long, node long, hub long")
+    hub = F.coalesce("hub", F.min("node").over(Window.partitionBy("piece", "hub")))
+    clusters = connected_components(pieces.select(F.col("node").alias("a"), hub.alias("b")).where("a <> b"))
 
     members = firsts.join(clusters.withColumnRenamed("component", "cluster"), "node")
     blocks = members.groupBy("cluster").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))

@@ -48,6 +48,9 @@ _ASSIGNED = (
     r"|(?<=\n)(?![=>])(?:(?!</|&\w{1,40}=|\\[\"'`]|[,;.)\]}]{1,3}(?:\s|$))[^\s\"'`])++"
 )
 _ANY = f"{_ASSIGNED}|{CANDIDATE}"
+# Every text with a candidate has a run of 16 signs, or both a name and an assignment; these are quick to look for.
+_LONG_RUN = f"{_RUN}{{16}}"
+_NAMED = "(?i)passw|passphrase|passcode|pwd|secret|token|key|credential"
 CONTEXT_CHARS = 80
 NEIGHBOUR_WORDS = 4
 
@@ -64,7 +67,8 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     repeated findings. Other columns are not read.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"), F.col(text_col).alias("text"))
-    lines = texts.where(F.col("text").rlike(f"{_GIVEN}|{CANDIDATE}")).select("id", "path", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    likely = F.col("text").rlike(_LONG_RUN) | (F.col("text").rlike("[:=>]") & F.col("text").rlike(_NAMED))
+    lines = texts.where(likely & F.col("text").rlike(f"{_GIVEN}|{CANDIDATE}")).select("id", "path", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     marked = lines.withColumn("text", F.regexp_replace("text", _GIVEN, "$0\n"))
     around = F.split("text", _ANY)
     found = F.arrays_zip(

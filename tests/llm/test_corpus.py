@@ -114,6 +114,17 @@ def test_vectors_are_linked_across_a_cell_border(spark, monkeypatch):
     assert {(r.vec_id, r.n_links, r.component_id) for r in got} == {(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 0, 4)}
 
 
+def test_more_vectors_do_not_visit_ever_more_cells(spark, monkeypatch):
+    asked, fit = [], embedding_dedup.spherical_kmeans
+    monkeypatch.setattr(embedding_dedup, "spherical_kmeans", lambda vectors, k: (asked.append(k), fit(vectors, k))[1])
+    vectors = np.random.default_rng(2).normal(size=(900, 8))
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), cell_rows=10).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    assert asked == [32] and linked.sum() > 50 and {r.vec_id: r.n_links for r in got} == dict(enumerate(linked))
+
+
 def test_vectors_with_text_labels_are_compared_by_label(spark):
     rows = [(i, [1.0, 0.0], label) for i, label in enumerate(["topic-23588", "topic-173767", "topic-23588", None])]
     got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()

@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from tunegraph.config import ship_package
 from tunegraph.llm.spark_tools import connected_components, join_sized, saved
 
-BLOCK_ROWS = 2000
+# A task compares two blocks of about this many vectors, at most so many pairs at a time.
+BLOCK_ROWS = 10_000
+TILE_PAIRS = 4_000_000
+# A vector visits a share of the cells, so their number bounds the copies that are shuffled.
+MOST_CELLS = 32
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -22,6 +26,17 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def packed(vector: np.ndarray) -> bytes:
+    """A vector's components as bytes, in single precision where that is exact."""
+    short = vector.astype(np.float32)
+    return (short if (short == vector).all() else vector).tobytes()
+
+
+def unpacked(vectors: pd.Series, size: int) -> np.ndarray:
+    """The packed vectors of ``size`` components as rows in double precision."""
+    return np.stack([np.frombuffer(v, np.float32 if len(v) == 4 * size else np.float64) for v in vectors]).astype(np.float64)
+
+
 def spherical_kmeans(vectors: np.ndarray, k: int, rounds: int = 12, seed: int = 0) -> np.ndarray:
     """Unit centroids: each round assigns vectors by cosine and renormalises the sums of the cells."""
     unit = unit_rows(vectors)
@@ -50,54 +65,62 @@ def _assigner(centres: np.ndarray, threshold: float):
             lists = batch.column(0).to_pylist()
             homes = np.zeros(len(lists), dtype=np.int32)
             cells: list[list[int]] = [[] for _ in lists]
-            units = [b""] * len(lists)
+            vectors = [b""] * len(lists)
             for size in sorted({len(v) for v in lists}):
                 rows = [i for i, v in enumerate(lists) if len(v) == size]
-                unit = unit_rows(np.array([lists[i] for i in rows]))
-                near = unit @ centres.T if size == centres.shape[1] else np.ones((len(rows), 1))
-                for i, u, cosines in zip(rows, unit, near, strict=True):
-                    units[i], homes[i] = u.tobytes(), int(np.argmax(cosines))
+                whole = np.array([lists[i] for i in rows], dtype=np.float64)
+                near = unit_rows(whole) @ centres.T if size == centres.shape[1] else np.ones((len(rows), 1))
+                for i, v, cosines in zip(rows, whole, near, strict=True):
+                    vectors[i], homes[i] = packed(v), int(np.argmax(cosines))
                     cells[i] = np.flatnonzero(cosines[homes[i]] - cosines <= reach[homes[i], :len(cosines)]).tolist()
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], pa.array(units, pa.binary()), pa.array(homes), pa.array(cells, pa.list_(pa.int32()))],
-                names=["id", "copies", "label", "size", "unit", "home", "cells"],
+                [*batch.columns[1:], pa.array(vectors, pa.binary()), pa.array(homes), pa.array(cells, pa.list_(pa.int32()))],
+                names=["id", "copies", "label", "size", "vector", "home", "cells"],
             )
 
     return assign
 
 
+def _joined(root: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Join the groups that the links (x, y) connect; ``root`` holds each position's lowest one in its group."""
+    while True:
+        low, high = np.minimum(root[x], root[y]), np.maximum(root[x], root[y])
+        apart = low < high
+        if not apart.any():
+            return root
+        np.minimum.at(root, high[apart], low[apart])
+        while (root[root] != root).any():
+            root = root[root]
+
+
 def _linker(threshold: float):
-    """Compares one block of a cell with another, or with itself.
+    """Compares a block of vectors at home in a cell with itself, with another such block or with one of visitors.
 
-    At least one of a pair is at home in the cell. Where each visits the
-    other's home, both cells see the pair, and only the lower one counts it.
+    Where each of a pair visits the other's home, both cells see the pair, and
+    only the lower one counts it.
     """
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        unit = np.stack([np.frombuffer(u) for u in rows["unit"]])
+        unit = unit_rows(unpacked(rows["vector"], int(rows["size"].iloc[0])))
         ids, copies, home, block = (rows[c].to_numpy() for c in ("id", "copies", "home", "block"))
         cell, low, high = (int(rows[c].iloc[0]) for c in ("cell", "low", "high"))
+        cells = rows["cells"].to_numpy()
+        visits = np.zeros((len(rows), max(c.max() for c in cells) + 1), dtype=bool)
+        visits[np.repeat(np.arange(len(rows)), [len(c) for c in cells]), np.concatenate(cells)] = True
+
         first, second = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        x, y = np.nonzero(unit[first] @ unit[second].T >= threshold)
-        x, y = first[x], second[y]
-        keep = ((home[x] == cell) | (home[y] == cell)) & ((x < y) if low == high else True)
-        x, y = x[keep], y[keep]
-
-        visits = [set(c) for c in rows["cells"]]
-        elsewhere = np.where(home[x] == cell, home[y], home[x])
-        local = np.where(home[x] == cell, x, y)
-        twice = [h < cell and h in visits[i] for h, i in zip(elsewhere, local, strict=True)]
-        x, y = x[~np.array(twice, dtype=bool)], y[~np.array(twice, dtype=bool)]
-
-        links = np.bincount(x, copies[y], len(rows)) + np.bincount(y, copies[x], len(rows))
-        root = np.arange(len(rows))
-        while len(x):  # spread the lowest position over the links
-            before = root.copy()
-            np.minimum.at(root, x, root[y])
-            np.minimum.at(root, y, root[x])
-            root = root[root]
-            if (root == before).all():
-                break
+        links, root = np.zeros(len(rows)), np.arange(len(rows))
+        tile = max(1, TILE_PAIRS // max(1, len(second)))
+        for start in range(0, len(first), tile):
+            x, y = np.nonzero(unit[first[start:start + tile]] @ unit[second].T >= threshold)
+            x, y = first[start + x], second[y]
+            # Those of the first block are at home here.
+            keep = ~((home[y] < cell) & visits[x, home[y]])
+            if low == high:
+                keep &= x < y
+            x, y = x[keep], y[keep]
+            links += np.bincount(x, copies[y], len(rows)) + np.bincount(y, copies[x], len(rows))
+            root = _joined(root, x, y)
         linked = links > 0
         return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]], "links": links[linked].astype("int64")})
 
@@ -124,10 +147,10 @@ def near_duplicate_vectors(
 
     Centroids are fitted on at most ``sample_rows`` vectors (those with the
     lowest hash of their id), about one for each ``cell_rows`` rows and at most
-    one for each 20 of the sample. Every vector is compared in its home cell and
-    in all others near enough to hold a vector linked with it, so no link is lost
-    at a cell border. Cells are cut into blocks, and equal vectors are compared
-    once.
+    one for each 20 of the sample, but no more than ``MOST_CELLS``. Every vector is
+    compared with those at home in its own cell and in all others near enough to
+    hold a vector linked with it, so no link is lost at a cell border. Cells are cut
+    into blocks, and equal vectors are compared once.
     """
     ship_package(vectors.sparkSession)
     v = F.col("v")
@@ -145,20 +168,24 @@ def near_duplicate_vectors(
     sample = distinct.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("v").toPandas()["v"]
     sizes = sample.map(len)
     sample = sample[sizes == sizes.mode().iloc[0]] if len(sample) else sample
-    k = max(1, min(math.ceil(same.count() / cell_rows), len(sample) // 20))
+    k = max(1, min(math.ceil(same.count() / cell_rows), len(sample) // 20, MOST_CELLS))
     centres = spherical_kmeans(np.stack(sample), k) if len(sample) else np.ones((1, 1))
 
     placed = saved(distinct.select("v", "id", "copies", F.col("label").cast("string").alias("label"), F.size("v").alias("size")).mapInArrow(
-        _assigner(centres, threshold), "id long, copies long, label string, size int, unit binary, home int, cells array<int>"))
+        _assigner(centres, threshold), "id long, copies long, label string, size int, vector binary, home int, cells array<int>"))
     cell = ["label", "size", "cell"]
     visits = placed.withColumn("cell", F.explode("cells"))
-    blocks = visits.groupBy(*cell).agg(F.ceil(F.count("id") / BLOCK_ROWS).cast("int").alias("blocks"))
+    at_home = F.col("home") == F.col("cell")
+    in_blocks = lambda which: F.ceil(F.count(F.when(which, 1)) / BLOCK_ROWS).cast("int")
+    blocks = visits.groupBy(*cell).agg(in_blocks(at_home).alias("homes"), in_blocks(~at_home).alias("guests")).where("homes > 0")
+    deal = lambda among: F.pmod(F.xxhash64("id"), F.greatest(among, F.lit(1))).cast("int")
+    # Visitors meet only those at home, whose blocks come first.
     paired = (
         join_sized(visits, saved(blocks), cell)
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("block", F.when(at_home, deal(F.col("homes"))).otherwise(F.col("homes") + deal(F.col("guests"))))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(at_home, F.col("homes") + F.col("guests")).otherwise(F.col("homes")) - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("other", "blocks")
+        .drop("other", "homes", "guests")
     )
     links = saved(paired.groupBy(*cell, "low", "high").applyInPandas(_linker(threshold), "a long, b long, links long"))
     counts = links.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))

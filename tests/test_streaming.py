@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from tunegraph.functions.text import message_id
 from tunegraph.plans.streams import WINDOW_ROW, for_each_windows
 from tunegraph.sources.tables import stream_table
+from tunegraph.streaming import windows
 from tunegraph.streaming.ingest import ingest_manifests
 from tunegraph.streaming.offsets import RANGES, joined_ranges, take_new
 from tunegraph.streaming.runner import read_batches
@@ -158,6 +159,17 @@ def test_windows_keep_records_that_arrive_out_of_order(spark):
     assert sorted(r["window"] for r in out) == [0, 1, 2]
 
 
+def test_waiting_records_are_not_numbered_by_the_task_that_writes_them(spark, monkeypatch):
+    plans, write = [], windows.write_batch
+    monkeypatch.setattr(windows, "write_batch", lambda df, base, batch_id: (plans.append(df._jdf.queryExecution().optimizedPlan().toString()), write(df, base, batch_id)))
+    records = spark.createDataFrame([(0, i, f"id{i}") for i in range(130)], "partition int, offset long, id string")
+    base = tempfile.mkdtemp()
+    assert windows.cut_windows(records, base, 0, 60).count() == 2
+    waiting = next(plan for plan in plans if "Window" in plan)
+    assert waiting.startswith("Repartition 1, true")
+    assert spark.read.parquet(f"{base}/waiting/batch=000000000000").count() == 10
+
+
 def test_count_windows_take_time_in_line_with_records():
     import time
 

@@ -8,12 +8,15 @@ import os
 import random
 import tempfile
 
+import numpy as np
+import pandas as pd
 import pytest
 from compare import spark_rows
 from pyspark.sql import functions as F
 
 from tunegraph.functions.csv import FACT_HEADER
 from tunegraph.operators import graph as gq
+from tunegraph.operators import related
 from tunegraph.operators.related import related_artists
 from tunegraph.plans import graph, harvest, profiles
 from tunegraph.plans.common import finish_run
@@ -133,5 +136,12 @@ def test_related_artists_match_brute_force_with_a_list_of_nearly_all(spark, meet
     assert {tuple(r) for r in related_artists(spark.createDataFrame(rows, "playlist_id string, artist_id string")).collect()} == want
 
 
+def test_meetings_are_counted_from_artist_numbers_alone():
+    # Numbers 0 and 1 are on one playlist each, 2 and 3 on two.
+    rows = pd.DataFrame({"members": [np.array([0, 2, 3]), np.array([1, 2, 3])], "own": [np.array([2]), np.array([2])], "whole": [True, True]})
+    got = related._counter(2, np.array([1, 2]), np.array([0, 2]))(rows)
+    assert got.values.tolist() == [[2, 3, 2, 4], [2, 0, 1, 3]]
+
+
 def test_documents_have_the_declared_fields():
     assert set(json.loads(document("a", 1))) <= set(ARTIST_DOC.fieldNames())

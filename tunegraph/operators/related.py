@@ -5,6 +5,11 @@ of its artists as one array. The task counts whom each of its artists meets and
 hands on only the ten most similar ones. Artists on very many playlists are
 looked after by several tasks, each for a part of the playlists; those hand on
 their counts whole, which are then added up.
+
+Artists are numbered by how many playlists they are on and then by id. So a
+number tells that count too, and of artists with equal counts the lower number has
+the lower id, which is all that ties need: with one artist, equal similarity and
+equally many shared playlists mean equal counts.
 """
 
 from __future__ import annotations
@@ -32,11 +37,12 @@ def _most_related(b: np.ndarray, shared: np.ndarray, both: np.ndarray, top: int)
     return near[np.lexsort((b[near], -shared[near], -similarity[near]))][:top]
 
 
-def _counter(top: int):
+def _counter(top: int, counts: np.ndarray, starts_at: np.ndarray):
+    """Counts meetings; artists from number ``starts_at[i]`` on are on ``counts[i]`` playlists."""
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         members, own, whole = rows["members"].to_numpy(), rows["own"].to_numpy(), bool(rows["whole"].iloc[0])
-        everyone, first, place = np.unique(np.concatenate(members), return_index=True, return_inverse=True)
-        lists = np.concatenate(rows["lists"].to_numpy())[first]
+        everyone, place = np.unique(np.concatenate(members), return_inverse=True)
+        lists = counts[np.searchsorted(starts_at, everyone, side="right") - 1]
         places = np.split(place, np.cumsum([len(m) for m in members])[:-1])
         artist, playlist = np.searchsorted(everyone, np.concatenate(own)), np.repeat(np.arange(len(own)), [len(x) for x in own])
         order = np.argsort(artist, kind="stable")
@@ -69,18 +75,19 @@ def related_artists(credits: DataFrame, top: int = 10) -> DataFrame:
     listed = credits.select("playlist_id", "artist_id").dropna().distinct().checkpoint(eager=True)
     sizes = listed.groupBy("playlist_id").agg(F.count("artist_id").alias("size"))
     artists = listed.join(sizes, "playlist_id").groupBy("artist_id").agg(F.count("size").alias("lists"), F.sum("size").alias("meetings"))
-    # Numbered by code point, so that numbers compare as ids do.
-    artists = number_in_order(artists.withColumn("all", F.lit(0)), ["all"], ["artist_id"]).select("artist_id", "lists", "meetings", "n").checkpoint(eager=True)
+    artists = number_in_order(artists.withColumn("all", F.lit(0)), ["all"], ["lists", "artist_id"]).select("artist_id", "lists", "meetings", F.col("n").cast("int").alias("n")).checkpoint(eager=True)
+    # Few rows: as many different counts need the square of that many credits.
+    steps = artists.groupBy("lists").agg(F.min("n").alias("n")).orderBy("n").toPandas()
     tasks = math.ceil((artists.agg(F.sum("meetings")).first()[0] or 1) / TASK_MEETINGS)
 
     parts = F.ceil(F.col("meetings") / TASK_MEETINGS)
-    task = F.when(parts == 1, F.struct(F.lit(-1).cast("long").alias("of"), F.pmod(F.xxhash64("n"), F.lit(tasks)).alias("part"))).otherwise(
+    task = F.when(parts == 1, F.struct(F.lit(-1).alias("of"), F.pmod(F.xxhash64("n"), F.lit(tasks)).alias("part"))).otherwise(
         F.struct(F.col("n").alias("of"), F.pmod(F.xxhash64("playlist_id"), parts).alias("part")))
-    playlists = listed.join(artists, "artist_id").groupBy("playlist_id").agg(F.collect_list(F.struct("n", "lists", task.alias("task"))).alias("m"))
+    playlists = listed.join(artists, "artist_id").groupBy("playlist_id").agg(F.array_sort(F.collect_list(F.struct("n", task.alias("task")))).alias("m"))
     sent = playlists.select("m", F.explode(F.array_distinct("m.task")).alias("task")).select(
-        "task.*", (F.col("task.of") == -1).alias("whole"), F.col("m.n").alias("members"), F.col("m.lists").alias("lists"),
+        "task.*", (F.col("task.of") == -1).alias("whole"), F.col("m.n").alias("members"),
         F.expr("transform(filter(m, x -> x.task = task), x -> x.n)").alias("own"))
-    counted = sent.groupBy("of", "part").applyInPandas(_counter(top), "a long, b long, shared long, both long")
+    counted = sent.groupBy("of", "part").applyInPandas(_counter(top, steps["lists"].to_numpy(), steps["n"].to_numpy()), "a int, b int, shared long, both long")
 
     merged = counted.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.first("both").alias("both"))
     merged = merged.withColumn("similarity", F.col("shared") / (F.col("both") - F.col("shared")))

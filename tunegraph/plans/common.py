@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 from tunegraph.config import checkpoint_root, join_path
 
 
+JSON_FILE_ROWS = 50_000
+
+
 def output_dir(spark: SparkSession, name: str) -> str:
     """Fixed folder of a job under the shared checkpoint root.
 
@@ -128,6 +131,7 @@ def written(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet")
         df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
     if fmt == "json":
-        df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+        # A compressed file is read by one task, so none gets long.
+        df.write.mode("overwrite").options(ignoreNullFields="false", compression="gzip", maxRecordsPerFile=JSON_FILE_ROWS).json(path)
         return spark.read.schema(df.schema).json(path)
     raise ValueError(fmt)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 import json
 import os
+import tempfile
 import urllib.parse
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
@@ -36,6 +39,17 @@ def test_merged_document_holds_every_chunk_row(spark, sf001):
     assert got == want
 
 
+def test_merged_document_and_chunk_results_are_stored_compressed(spark, sf001, monkeypatch):
+    root = tempfile.mkdtemp()
+    monkeypatch.setattr(records, "work_dir", lambda spark, name: f"{root}/{name}")
+    lines = sorted(records.merged_result_document(spark, sf001).collect(), key=lambda r: r["line_no"])
+    assert [r["line_no"] for r in lines] == list(range(len(lines)))
+    document = b"".join(p.read_bytes() for p in sorted(Path(root, "merged_result_document", "document").glob("part-*.txt.gz")))
+    assert gzip.decompress(document).decode().split("\n")[:-1] == [r["text"] for r in lines]
+    results = list(Path(root, "batch_id_enrichment").glob("part-*"))
+    assert results and all(p.name.endswith(".json.gz") for p in results)
+
+
 def test_request_urls_carry_each_chunk_of_ids(spark, sf001):
     urls = {r["chunk"]: r for r in records.graph_request_urls(spark, sf001).collect()}
     chunks = defaultdict(list)

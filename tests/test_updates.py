@@ -145,3 +145,12 @@ def test_meetings_are_counted_from_artist_numbers_alone():
 
 def test_documents_have_the_declared_fields():
     assert set(json.loads(document("a", 1))) <= set(ARTIST_DOC.fieldNames())
+
+
+def test_closely_related_artists_reach_a_playlist_as_one_row_per_credit(spark):
+    # Made-up playlists; b and c are equally good for p3, and p4 has nobody to follow.
+    lists = {"p1": "abc", "p2": "abcd", "p3": "ad", "p4": "x"}
+    found = related.recommended_artists(spark.createDataFrame([(p, a) for p, artists in lists.items() for a in artists], "playlist_id string, artist_id string"))
+    assert [tuple(r) for r in found.orderBy("playlist_id", "rank").collect()] == [("p1", 1, "d", 3, 4), ("p3", 1, "b", 2, 3), ("p3", 2, "c", 2, 3)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Generate explode") < plan.index("RepartitionByExpression [playlist_id")

@@ -61,15 +61,8 @@ def _counter(top: int, counts: np.ndarray, starts_at: np.ndarray):
     return count
 
 
-def related_artists(credits: DataFrame, top: int = 10) -> DataFrame:
-    """The ``top`` most related artists of every artist of ``credits`` (playlist_id, artist_id).
-
-    Two artists are related if they share a playlist; their similarity is the
-    share that those have among all playlists with either. Equal similarities go
-    to the larger count, then to the lower id. Returns ``artist_id``, ``rank``
-    (from 1), ``related_id``, ``shared`` and ``similarity``. Repeated credits
-    count once; rows with a null are left out.
-    """
+def _closest(credits: DataFrame, top: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Whom each playlist credits, the artists with their number ``n``, and the ``top`` most related numbers ``b`` of each number ``a``."""
     ship_package(credits.sparkSession)
     checkpoint_root(credits.sparkSession)
     listed = credits.select("playlist_id", "artist_id").dropna().distinct().checkpoint(eager=True)
@@ -92,20 +85,43 @@ def related_artists(credits: DataFrame, top: int = 10) -> DataFrame:
     merged = counted.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.first("both").alias("both"))
     merged = merged.withColumn("similarity", F.col("shared") / (F.col("both") - F.col("shared")))
     rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("similarity"), F.desc("shared"), "b"))
-    best = merged.withColumn("rank", rank).where(F.col("rank") <= top)
+    return listed, artists, merged.withColumn("rank", rank).where(F.col("rank") <= top)
+
+
+def related_artists(credits: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` most related artists of every artist of ``credits`` (playlist_id, artist_id).
+
+    Two artists are related if they share a playlist; their similarity is the
+    share that those have among all playlists with either. Equal similarities go
+    to the larger count, then to the lower id. Returns ``artist_id``, ``rank``
+    (from 1), ``related_id``, ``shared`` and ``similarity``. Repeated credits
+    count once; rows with a null are left out.
+    """
+    _, artists, best = _closest(credits, top)
     name = lambda number, column: artists.select(F.col("n").alias(number), F.col("artist_id").alias(column))
     return best.join(name("a", "artist_id"), "a").join(name("b", "related_id"), "b").select("artist_id", "rank", "related_id", "shared", "similarity")
 
 
-def recommended_artists(credits: DataFrame, related: DataFrame, top: int = 10) -> DataFrame:
+def recommended_artists(credits: DataFrame, top: int = 10, related: int = 10) -> DataFrame:
     """Up to ``top`` artists that each playlist lacks, those to whom most of its own are closely related.
 
-    ``related`` is the result of ``related_artists``. Returns ``playlist_id``,
-    ``rank``, ``artist_id``, ``support`` (own artists that lead to it) and
-    ``shared`` (their playlists shared with it, summed).
+    An artist is closely related to the first ``related`` that ``related_artists``
+    gives for it. They go to a playlist as one row of numbers per credited artist
+    and are counted there. Returns ``playlist_id``, ``rank``, ``artist_id``,
+    ``support`` (own artists that lead to it) and ``shared`` (their playlists
+    shared with it, summed).
     """
-    listed = credits.select("playlist_id", "artist_id").dropna().distinct()
-    led = listed.join(related, "artist_id").groupBy("playlist_id", F.col("related_id").alias("artist_id")).agg(F.count("rank").alias("support"), F.sum("shared").alias("shared"))
-    order = Window.partitionBy("playlist_id").orderBy(F.desc("support"), F.desc("shared"), "artist_id")
-    lacking = led.join(listed, ["playlist_id", "artist_id"], "left_anti")
-    return lacking.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select("playlist_id", "rank", "artist_id", "support", "shared")
+    listed, artists, best = _closest(credits, related)
+    # Numbered by id alone, so that the lower place decides between equals.
+    places = number_in_order(artists.select("artist_id", "n", F.lit(0).alias("all")), ["all"], ["artist_id"], out="place").select("artist_id", "n", F.col("place").cast("int").alias("place")).checkpoint(eager=True)
+    led = best.join(places.select(F.col("n").alias("b"), "place"), "b").groupBy(F.col("a").alias("n")).agg(F.collect_list(F.struct("place", "shared")).alias("led"))
+    leads = places.join(led, "n", "left").select("artist_id", F.col("place").alias("own"), F.col("led.place").alias("places"), F.col("led.shared").alias("shares"))
+    sent = listed.join(leads, "artist_id").select("playlist_id", "own", "places", "shares").repartition("playlist_id")
+    # A playlist's own artists come without a count, which rules them out.
+    none = F.array(F.lit(None).cast("long"))
+    found = F.arrays_zip(F.concat(F.array("own"), F.coalesce("places", F.array().cast("array<int>"))).alias("place"), F.concat(none, F.coalesce("shares", F.array().cast("array<long>"))).alias("shared"))
+    counted = sent.select("playlist_id", F.explode(found).alias("found")).groupBy("playlist_id", "found.place").agg(
+        F.count("found.shared").alias("support"), F.sum("found.shared").alias("shared"), F.bool_or(F.col("found.shared").isNull()).alias("own"))
+    order = Window.partitionBy("playlist_id").orderBy(F.desc("support"), F.desc("shared"), "place")
+    kept = counted.where(~F.col("own")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return kept.join(places, "place").select("playlist_id", "rank", "artist_id", "support", "shared")

@@ -35,5 +35,4 @@ def related_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def playlist_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten artists that each playlist lacks although many of its own are closely related to them."""
-    credits = explode_playlist_credits(spark, data_dir)
-    return rel.recommended_artists(credits, rel.related_artists(credits))
+    return rel.recommended_artists(explode_playlist_credits(spark, data_dir))

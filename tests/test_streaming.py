@@ -196,6 +196,22 @@ def test_count_windows_take_time_in_line_with_records():
     assert seconds(1_600_000) < 40 * max(seconds(200_000), 0.02)
 
 
+def test_window_step_holds_long_partitions_as_numbers():
+    import tracemalloc
+
+    import pandas as pd
+
+    state = type("State", (), {"exists": False, "hasTimedOut": False, "update": lambda self, value: None, "setTimeoutDuration": lambda self, ms: None})()
+    # Made-up ids, in descending order of offset.
+    frames = (pd.DataFrame({"offset": range(n + 9_999, n - 1, -1), "id": [f"artist-{i % 5000}" for i in range(10_000)]}) for n in range(290_000, -1, -10_000))
+    tracemalloc.start()
+    found = list(windows.make_window_step(60, 1000)((0,), frames, state))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(len(rows) for rows in found) == 5_000 and list(found[0]["first_offset"][:2]) == [0, 60]
+    assert peak < 90 * 300_000
+
+
 def test_document_landing_is_strict_and_keeps_microseconds(spark):
     from tunegraph.plans import streams
 

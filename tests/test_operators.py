@@ -122,6 +122,26 @@ def test_view_keeps_snapshots_and_null_versus_empty(spark):
     assert b[0]["followers"] == 3 and b[0] == b[1]
 
 
+def test_view_deals_the_snapshots_of_one_id_to_several_tasks(spark):
+    # Made-up rows: one id has 400 snapshots and three attribute rows, the others have a snapshot each and no facts.
+    artists = spark.createDataFrame(
+        [(i, ("h", n), ["x"], ("u",), "h", [], i, 1, "artist", "u") for i, n in [("hot", n) for n in range(400)] + [(f"a{n}", n) for n in range(50)]], ARTIST_DOC)
+    facts = spark.createDataFrame([("Q1", "hot", "Hot", None, None, g, None, None, b, None, None) for g in ("rock", "jazz") for b in ("1970", "1971", None)], FACT)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        view = cat.view_join(facts, artists).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    hot = [r for r in view if r["id"] == "hot"]
+    assert len({r["task"] for r in hot}) >= 6
+    assert Counter((r["followers"], r["birth"]) for r in hot) == Counter((n, b) for n in range(400) for b in ("1970", "1971", None))
+    assert all(r["wikidata_genres"] == ["jazz", "rock"] and r["instruments"] == [] for r in hot)
+    others = [r for r in view if r["id"] != "hot"]
+    assert len(others) == 50 and all(r["wikidata_genres"] is None and r["human"] is None for r in others)
+
+
 def test_fact_rows_product_and_labels(spark):
     g = triples(spark, [
         ("H", "P31", "Q5"), ("H", "P1902", "id"), ("H", "P27", "C1"), ("H", "P27", "C2"), ("H", "P106", "Q483501"),
